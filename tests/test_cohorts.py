@@ -47,3 +47,29 @@ def test_hand_case(spark):
     assigned = ops.cohort_assign(fact, dates)
     zero = assigned.groupBy("customer_key").agg(F.count_if(F.col("period_number") == 0).alias("n"))
     assert {r.n for r in zero.collect()} == {1}
+
+
+def test_monthly_active_customers_within_error(spark, sf001, odd):
+    from tests.helpers import duck
+    for folder in (sf001, odd):
+        got = {r.month_start.isoformat(): r.active_customers for r in
+               cohorts.monthly_active_customers_approx(spark, folder).collect()}
+        want = {m.isoformat(): n for m, n in
+                duck(folder).execute(cohorts.MONTHLY_ACTIVE_CUSTOMERS_EXACT_SQL).fetchall()}
+        assert set(got) == set(want)
+        for month, n in want.items():
+            if n <= 100:
+                assert got[month] == n
+            else:
+                assert abs(got[month] - n) <= 0.05 * n
+
+
+def test_approx_counts_are_exact_for_small_months(spark):
+    fact = spark.createDataFrame(
+        [(i, i % 37, dt.date(2024, 1 + i % 3, 1 + i % 27), False) for i in range(400)],
+        "sales_key long, customer_key long, date_key date, is_return boolean")
+    got = {r.month_start.month: r.active_customers
+           for r in ops.monthly_active_customers_approx(fact).collect()}
+    assert all(v <= 37 for v in got.values()) and len(got) == 3
+    want = {m: len({i % 37 for i in range(400) if 1 + i % 3 == m}) for m in (1, 2, 3)}
+    assert got == want

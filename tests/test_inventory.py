@@ -87,3 +87,22 @@ def test_load_verifies_and_repeats(spark, sf0001, scratch_dir):
     assert len(files) >= len(rows) // 1000
     again = inventory.inventory_positions_load(spark, sf0001, mart_dir=scratch_dir)
     assert sorted(rows_of_spark(again)) == rows
+
+
+def test_periodic_review_rules(spark, sf0001):
+    r = ops.simulate_periodic_review(np.array([[4, 12, 10, 0, -6, 40, -20, 0, 3]]), 6, 4)
+    assert r["target"][0] == 29  # mean 43 / 9, times 6 = 28.67, rounded
+    stock = r["stock"][0].tolist()
+    want, s = [r["target"][0]], r["target"][0]
+    for t, u in enumerate([12, 10, 0, -6, 40, -20, 0, 3], start=1):
+        s = max(s - u, 0)
+        if t % 4 == 0:
+            s = max(s, r["target"][0])
+        want.append(s)
+    assert stock == want
+    out = inventory.periodic_review_inventory(spark, sf0001, products=5, stores=2)
+    assert out.select("product_key").distinct().count() <= 5
+    assert out.select("store_key").distinct().count() <= 2
+    assert out.filter("stock_on_hand < 0").count() == 0
+    pairs = out.groupBy("product_key", "store_key").count().select("count").distinct().collect()
+    assert len(pairs) == 1  # every pair spans the same week axis

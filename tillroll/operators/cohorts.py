@@ -94,3 +94,27 @@ def cohort_concentration(fact: DataFrame, customers: DataFrame, dates: DataFrame
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(F.col("frequency") >= min_invoices).alias("high_frequency"))
             .withColumn("share", F.col("high_frequency").cast("double") / F.col("customers")))
+
+
+def monthly_active_customers_approx(fact: DataFrame, rsd: float = 0.01,
+                                    exact_below: int = 200) -> DataFrame:
+    """Approximate distinct buying customers per month.
+
+    Each month gets a HyperLogLog++ estimate (relative standard deviation
+    ``rsd``), which merges fixed-size sketches however many customers there
+    are. Months whose estimate is under ``exact_below`` are recounted exactly
+    from their own rows (a semi join on those few months), so small months
+    are exact. No estimate exceeds the month's row count.
+    """
+    rows = (fact.filter(~F.col("is_return") & F.col("customer_key").isNotNull())
+            .select(month_start("date_key").alias("month_start"), "customer_key"))
+    est = rows.groupBy("month_start").agg(
+        F.approx_count_distinct("customer_key", rsd).alias("estimate"),
+        F.count(F.lit(1)).alias("row_count"))
+    small = est.filter(F.col("estimate") < exact_below).select("month_start")
+    exact = (rows.join(small, "month_start", "left_semi").groupBy("month_start")
+             .agg(F.count_distinct("customer_key").alias("exact")))
+    return (est.join(exact, "month_start", "left")
+            .select("month_start",
+                    F.least(F.coalesce("exact", "estimate"), F.col("row_count"))
+                    .cast("bigint").alias("active_customers")))

@@ -215,3 +215,76 @@ def safety_stock(weekly: DataFrame, z: float = 1.65, lead_weeks: int = 2,
     return sim.select(*PAIR, "demand_stddev",
                       (F.lit(z) * F.col("demand_stddev") * F.lit(float(np.sqrt(lead_weeks))))
                       .alias("safety_stock"), "stockout_share")
+
+
+PERIODIC_TYPE = StructType([
+    StructField("units", ArrayType(LongType())),
+    StructField("stock", ArrayType(IntegerType())),
+    StructField("target_stock", IntegerType()),
+])
+
+
+def simulate_periodic_review(units: np.ndarray, target_weeks: float = 6.0,
+                             cycle: int = 4) -> dict:
+    """Order-up-to policy reviewed every ``cycle`` weeks.
+
+    The target is the mean weekly units times ``target_weeks``, rounded half to
+    even. Week 1 opens at the target; each later week stock drops by that
+    week's net units (floored at 0), and on review weeks (1, 1 + cycle, ...)
+    it is raised back to the target if below it. Between reviews nothing is
+    ordered, so a pair whose only sale is one bulk week holds a flat,
+    near-zero target.
+    """
+    n_pairs, n_weeks = units.shape
+    target = np.rint(units.sum(axis=1) / n_weeks * target_weeks).astype(np.int64)
+    stock = np.empty((n_pairs, n_weeks), dtype=np.int64)
+    s = target.copy()
+    stock[:, 0] = s
+    for t in range(1, n_weeks):
+        s = np.maximum(s - units[:, t], 0)
+        if t % cycle == 0:
+            s = np.maximum(s, target)
+        stock[:, t] = s
+    return {"stock": stock, "target": target}
+
+
+def _periodic_udf(target_weeks: float, cycle: int):
+    @pandas_udf(PERIODIC_TYPE)
+    def simulate(idx: pd.Series, units: pd.Series, n_weeks: pd.Series) -> pd.DataFrame:
+        dense = _dense(idx, units, n_weeks)
+        r = simulate_periodic_review(dense, target_weeks, cycle)
+        return pd.DataFrame({"units": list(dense), "stock": list(r["stock"].astype(np.int32)),
+                             "target_stock": r["target"].astype(np.int32)})
+    return simulate
+
+
+def top_keys(weekly: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` keys with the most net units (ties: smaller key)."""
+    return (weekly.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.sum("net_units").alias("total")).orderBy(F.desc("total"), key)
+            .limit(n).select(key))
+
+
+def periodic_review_inventory(weekly: DataFrame, products: int = 300, stores: int = 10,
+                              cycle: int = 4, target_weeks: float = 6.0) -> DataFrame:
+    """Weekly stock of the top products in the top stores under periodic review.
+
+    The top lists have at most ``products`` and ``stores`` keys, so they are
+    broadcast into semi joins. Kept pairs and the week axis follow the same
+    rules as the reorder-point positions, over these pairs only.
+    """
+    chosen = (weekly.join(F.broadcast(top_keys(weekly, "product_key", products)), "product_key",
+                          "left_semi")
+              .join(F.broadcast(top_keys(weekly, "store_key", stores)), "store_key", "left_semi"))
+    hist, axis = pair_histories(chosen)
+    sim = hist.select(*PAIR, _periodic_udf(target_weeks, cycle)("idx", "units", "n_weeks")
+                      .alias("r")).select(*PAIR, "r.*")
+    rows = sim.select(*PAIR, "target_stock",
+                      F.posexplode(F.arrays_zip("units", "stock")).alias("pos", "z"))
+    return (rows.select(*PAIR, (F.col("pos") + 1).cast("int").alias("week_index"),
+                        F.col("z.units").alias("net_units"),
+                        F.col("z.stock").alias("stock_on_hand"), "target_stock",
+                        ((F.col("pos") % cycle) == 0).alias("review_week"))
+            .join(axis.select("week_index", "week_start"), "week_index")
+            .select(*PAIR, "week_start", "week_index", "net_units", "stock_on_hand",
+                    "target_stock", "review_week"))

@@ -43,6 +43,13 @@ def cohort_concentration(spark: SparkSession, warehouse: str | None,
     return ops.cohort_concentration(fact, customers, dates, min_invoices)
 
 
+def monthly_active_customers_approx(spark: SparkSession, warehouse: str | None,
+                                    rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct buying customers per month (exact for small months)."""
+    (fact,) = tables(spark, warehouse, "fact_sales")
+    return ops.monthly_active_customers_approx(fact, rsd)
+
+
 def cohort_retention_mart(spark: SparkSession, warehouse: str | None,
                           mart_dir: str | None = None) -> DataFrame:
     """Full refresh of ``fact_cohort_retention``; returns the stored mart."""
@@ -115,3 +122,9 @@ SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE frequency >=
        count(*) FILTER (WHERE frequency >= 20) / count(*) AS share
 FROM c GROUP BY cohort_month
 """
+
+MONTHLY_ACTIVE_CUSTOMERS_EXACT_SQL = """
+SELECT CAST(date_trunc('month', date_key) AS DATE) AS month_start,
+       count(DISTINCT customer_key) AS active_customers
+FROM fact_sales WHERE NOT is_return AND customer_key IS NOT NULL GROUP BY 1
+"""

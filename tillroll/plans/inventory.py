@@ -59,6 +59,12 @@ def inventory_timeline(spark: SparkSession, warehouse: str | None,
     return ops.inventory_timeline(weekly, product_key, store_key)
 
 
+def periodic_review_inventory(spark: SparkSession, warehouse: str | None, products: int = 300,
+                              stores: int = 10, cycle: int = 4) -> DataFrame:
+    """Stock of the top products in the top stores under a 4-weekly review."""
+    return ops.periodic_review_inventory(_weekly(spark, warehouse), products, stores, cycle)
+
+
 def inventory_positions_load(spark: SparkSession, warehouse: str | None,
                              mart_dir: str | None = None, batch_rows: int = 500_000) -> DataFrame:
     """Weekly stock for every kept pair, bulk-loaded into ``fact_inventory_v2``.
