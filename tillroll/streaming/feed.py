@@ -119,9 +119,10 @@ def _upsert_batch(sink_dir: str):
             kept = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", partials_dir)
                     .parquet(*paths).filter(F.col("batch_id") != batch_id))
             merged = kept.select(*parts.columns).unionByName(parts)
-        # Reliable checkpoint: the day partitions are rewritten from their own
-        # contents, so the rows to write must not depend on the files replaced.
-        merged = merged.checkpoint()
+        # Clustered by day, so each day partition is rewritten as one file; the
+        # reliable checkpoint makes the rows to write independent of the files
+        # they replace.
+        merged = merged.repartition("sale_date").checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sale_date").parquet(partials_dir))
         (daily_totals(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
