@@ -133,16 +133,17 @@ def pair_lift(basket_df: DataFrame, min_count: int = 10, **kw) -> DataFrame:
     joined = (pairs.join(sa, ["stock_code_a", "description_a"])
                    .join(sb, ["stock_code_b", "description_b"]))
     nd = n.cast("double")
-    return joined.select(
+    supports = joined.select(
         label("stock_code_a", "description_a").alias("product_a"),
         label("stock_code_b", "description_b").alias("product_b"),
         "co_occurrence_count",
         (F.col("baskets_a") / nd).alias("support_a"),
         (F.col("baskets_b") / nd).alias("support_b"),
         (F.col("co_occurrence_count") / nd).alias("support_ab"),
-        (F.col("co_occurrence_count").cast("double") * nd
-         / (F.col("baskets_a") * F.col("baskets_b")).cast("double")).alias("lift"),
         "pair_type")
+    lift = F.col("support_ab") / (F.col("support_a") * F.col("support_b"))
+    return supports.select("product_a", "product_b", "co_occurrence_count", "support_a",
+                           "support_b", "support_ab", lift.alias("lift"), "pair_type")
 
 
 def pair_confidence(lifted: DataFrame) -> DataFrame:
