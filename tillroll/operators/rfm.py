@@ -64,6 +64,13 @@ def rfm_metrics(fact: DataFrame, customers: DataFrame, dates: DataFrame,
     )
 
 
+def _percentiles(col: str, probs, accuracy: int | None) -> Column:
+    p = F.array(*[F.lit(float(x)) for x in probs])
+    value = F.col(col).cast("double")
+    agg = F.percentile(value, p) if accuracy is None else F.percentile_approx(value, p, accuracy)
+    return F.array_distinct(F.array_sort(agg))
+
+
 def quantile_edges(df: DataFrame, col: str, probs=QUINTILES,
                    accuracy: int | None = None) -> Column:
     """Distinct quantile edges of ``col`` as a scalar-subquery array column.
@@ -72,13 +79,7 @@ def quantile_edges(df: DataFrame, col: str, probs=QUINTILES,
     edges come from ``percentile_approx`` (rank error about 1/accuracy), whose
     per-partition sketches merge in bounded memory however many rows there are.
     """
-    p = F.array(*[F.lit(float(x)) for x in probs])
-    value = F.col(col).cast("double")
-    if accuracy is None:
-        agg = F.percentile(value, p)
-    else:
-        agg = F.percentile_approx(value, p, accuracy)
-    return df.select(F.array_distinct(F.array_sort(agg))).scalar()
+    return df.select(_percentiles(col, probs, accuracy)).scalar()
 
 
 def quantile_score(value: Column, edges: Column, reverse: bool = False,
@@ -104,15 +105,21 @@ def quantile_score(value: Column, edges: Column, reverse: bool = False,
 
 
 def rfm_scores(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
-    """Add r_score (reversed recency), f_score, m_score and rfm_score."""
-    r_edges = quantile_edges(metrics, "recency", accuracy=accuracy)
-    f_edges = quantile_edges(metrics, "frequency", accuracy=accuracy)
-    m_edges = quantile_edges(metrics, "monetary", accuracy=accuracy)
-    scored = metrics.select(
-        "*",
-        quantile_score(F.col("recency"), r_edges, reverse=True).alias("r_score"),
-        quantile_score(F.col("frequency"), f_edges).alias("f_score"),
-        quantile_score(F.col("monetary"), m_edges).alias("m_score"),
+    """Add r_score (reversed recency), f_score, m_score and rfm_score.
+
+    The three edge arrays come from one aggregate over the customers (a single
+    scalar subquery), projected once as a column that the scores then read.
+    """
+    edges = metrics.select(F.struct(
+        _percentiles("recency", QUINTILES, accuracy).alias("r"),
+        _percentiles("frequency", QUINTILES, accuracy).alias("f"),
+        _percentiles("monetary", QUINTILES, accuracy).alias("m"))).scalar()
+    with_edges = metrics.withColumn("_edges", edges)
+    scored = with_edges.select(
+        *metrics.columns,
+        quantile_score(F.col("recency"), F.col("_edges.r"), reverse=True).alias("r_score"),
+        quantile_score(F.col("frequency"), F.col("_edges.f")).alias("f_score"),
+        quantile_score(F.col("monetary"), F.col("_edges.m")).alias("m_score"),
     )
     return scored.withColumn(
         "rfm_score",
