@@ -103,3 +103,14 @@ def test_metrics_rules_on_built_rows(spark):
     assert got[1].recency == 0 and got[1].frequency == 2 and float(got[1].monetary) == 20.0
     assert got[2].recency == 3 and got[2].frequency == 1 and float(got[2].monetary) == 15.0
     assert set(got) == {1, 2}
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 11, 97])
+def test_exact_quantiles_match_numpy(spark, n):
+    import numpy as np
+    rng = np.random.default_rng(n)
+    values = rng.integers(0, 20, n).astype(float)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    got = sorted((r.k, r.edge) for r in ops.exact_quantile_table(df, "v", partitions=3).collect())
+    want = np.quantile(values, ops.QUINTILES)
+    assert [e for _, e in got] == pytest.approx(list(want), abs=1e-12)

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import checkpoint_dir
+
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 # Segment rules, tried in order; the first match wins. "At Risk" is tested
@@ -64,22 +66,82 @@ def rfm_metrics(fact: DataFrame, customers: DataFrame, dates: DataFrame,
     )
 
 
-def _percentiles(col: str, probs, accuracy: int | None) -> Column:
+def _approx_percentiles(col: str, probs, accuracy: int) -> Column:
     p = F.array(*[F.lit(float(x)) for x in probs])
-    value = F.col(col).cast("double")
-    agg = F.percentile(value, p) if accuracy is None else F.percentile_approx(value, p, accuracy)
-    return F.array_distinct(F.array_sort(agg))
-
-
-def quantile_edges(df: DataFrame, col: str, probs=QUINTILES,
-                   accuracy: int | None = None) -> Column:
+    return F.array_distinct(F.array_sort(F.percentile_approx(F.col(col).cast("double"), p,
+                                                             accuracy)))
+
+
+def exact_quantile_table(df: DataFrame, col: str, probs=QUINTILES,
+                         partitions: int | None = None) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``col``, found by rank selection.
+
+    The values are range-partitioned and sorted, each row's position within
+    its partition is recorded (``monotonically_increasing_id`` counts rows per
+    partition in sort order), and the sorted values are checkpointed to the
+    session's checkpoint folder so positions stay fixed if a task is rerun.
+    Per-partition counts give each partition's rank offset (one row per
+    partition), and the rows at the ranks around p * (n - 1) are picked with a
+    join against a table of at most 2 * len(probs) ranks. No task ever holds
+    more than its own partition. Returns one row per probability:
+    (k, p, edge), edge = lo + (hi - lo) * frac as in the usual linear rule.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    ordered = (values.repartitionByRange(n_parts, "v").sortWithinPartitions("v")
+               .select("v", F.spark_partition_id().alias("pid"),
+                       F.monotonically_increasing_id().alias("mid")))
+    ranked = ordered.select(
+        "v", "pid", (F.col("mid") - F.shiftleft(F.col("pid").cast("long"), 33)).alias("pos")
+    ).checkpoint()
+    per_part = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("c"))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("pid", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("off"),
+                              F.sum("c").over(Window.partitionBy()).alias("n"))
+    n = offsets.agg(F.max("n").alias("n"))
+    wanted = n.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.lit(float(p)).alias("p")) for k, p in enumerate(probs)
+    ])).alias("t"), "n").select("t.k", "t.p", (F.col("t.p") * (F.col("n") - 1)).alias("at"))
+    wanted = wanted.select("k", "p", F.floor("at").alias("lo"), F.ceil("at").alias("hi"),
+                           (F.col("at") - F.floor("at")).alias("frac"))
+    targets = wanted.select("k", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
+    at_rank = (ranked.join(F.broadcast(offsets.select("pid", "off")), "pid")
+               .select("v", (F.col("off") + F.col("pos")).alias("rank"))
+               .join(F.broadcast(targets), "rank"))
+    picked = at_rank.join(wanted, "k")
+    per_k = picked.groupBy("k", "p", "frac").agg(
+        F.max(F.when(F.col("rank") == F.col("lo"), F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("rank") == F.col("hi"), F.col("v"))).alias("v_hi"))
+    return per_k.select("k", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
+                        .alias("edge"))
+
+
+def _exact_edges(df: DataFrame, col: str, probs=QUINTILES) -> Column:
+    table = exact_quantile_table(df, col, probs)
+    return table.agg(F.array_distinct(F.transform(
+        F.array_sort(F.collect_list(F.struct("k", "edge"))), lambda s: s["edge"]))).scalar()
+
+
+def quantile_edges(df: DataFrame, col: str, probs=QUINTILES, accuracy: int | None = None,
+                   few_distinct: bool = False) -> Column:
     """Distinct quantile edges of ``col`` as a scalar-subquery array column.
 
-    Exact linearly interpolated quantiles by default; with ``accuracy`` the
-    edges come from ``percentile_approx`` (rank error about 1/accuracy), whose
-    per-partition sketches merge in bounded memory however many rows there are.
+    Exact by default. For a column with few distinct values (``few_distinct``:
+    days of recency, invoice counts) Spark's ``percentile`` is used: its final
+    merge holds one entry per distinct value. Otherwise the edges come from the
+    distributed rank selection of ``exact_quantile_table``. With ``accuracy``
+    they come from ``percentile_approx`` (rank error about 1/accuracy), whose
+    fixed-size sketches merge in bounded memory.
     """
-    return df.select(_percentiles(col, probs, accuracy)).scalar()
+    if accuracy is not None:
+        return df.select(_approx_percentiles(col, probs, accuracy)).scalar()
+    if few_distinct:
+        p = F.array(*[F.lit(float(x)) for x in probs])
+        return df.select(F.array_distinct(F.array_sort(
+            F.percentile(F.col(col).cast("double"), p)))).scalar()
+    return _exact_edges(df, col, probs)
 
 
 def quantile_score(value: Column, edges: Column, reverse: bool = False,
@@ -107,13 +169,20 @@ def quantile_score(value: Column, edges: Column, reverse: bool = False,
 def rfm_scores(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Add r_score (reversed recency), f_score, m_score and rfm_score.
 
-    The three edge arrays come from one aggregate over the customers (a single
-    scalar subquery), projected once as a column that the scores then read.
+    The three edge arrays are scalar subqueries projected once as a column
+    that the scores then read.
     """
-    edges = metrics.select(F.struct(
-        _percentiles("recency", QUINTILES, accuracy).alias("r"),
-        _percentiles("frequency", QUINTILES, accuracy).alias("f"),
-        _percentiles("monetary", QUINTILES, accuracy).alias("m"))).scalar()
+    if accuracy is None:
+        # Exact monetary edges need a ranking pass over the customers; a
+        # reliable checkpoint of the per-customer table lets that pass and the
+        # scoring share one computation of it instead of re-reading the fact.
+        checkpoint_dir(metrics.sparkSession)
+        metrics = metrics.checkpoint()
+    edges = F.struct(quantile_edges(metrics, "recency", accuracy=accuracy,
+                                    few_distinct=True).alias("r"),
+                     quantile_edges(metrics, "frequency", accuracy=accuracy,
+                                    few_distinct=True).alias("f"),
+                     quantile_edges(metrics, "monetary", accuracy=accuracy).alias("m"))
     with_edges = metrics.withColumn("_edges", edges)
     scored = with_edges.select(
         *metrics.columns,
