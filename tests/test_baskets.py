@@ -45,7 +45,7 @@ def test_prefix_hand_cases(spark):
 
 
 def _brute_force(basket_lists, min_count):
-    """Reference count straight from the definition, in plain Python."""
+    """Brute-force count straight from the definition, in plain Python."""
     multi = [sorted(set(b)) for b in basket_lists if len(set(b)) >= 2]
     items = Counter(i for b in multi for i in b)
     pairs = Counter(p for b in multi for p in itertools.combinations(b, 2))

@@ -3,10 +3,10 @@
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.sources.files import read_csv, write_csv
 from tillroll.sources.marts import (
-    LoadReport, bulk_load, export_report, load_mart, mart_location, verify_load,
+    LoadReport, bulk_load, export_report, load_mart, load_sample, mart_location, verify_load,
 )
 
 __all__ = [
     "SCHEMAS", "read_table", "table_path", "read_csv", "write_csv", "LoadReport",
-    "bulk_load", "export_report", "load_mart", "mart_location", "verify_load",
+    "bulk_load", "export_report", "load_mart", "load_sample", "mart_location", "verify_load",
 ]
