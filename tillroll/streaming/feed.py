@@ -85,8 +85,8 @@ def daily_totals(partials: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue")))
 
 
-PARTIALS_SCHEMA = ("invoice STRING, lines BIGINT, units BIGINT, revenue DOUBLE, batch_id BIGINT, "
-                   "sale_date DATE")
+PARTIALS_SCHEMA = ("sale_date DATE, invoice STRING, lines BIGINT, units BIGINT, revenue DOUBLE, "
+                   "batch_id BIGINT, sale_month DATE")
 
 
 def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -106,27 +106,28 @@ def _upsert_batch(sink_dir: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_dir(spark)
-        parts = _partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        parts = parts.checkpoint()
-        # The days this batch touched: at most the calendar days it spans.
-        days = [r.sale_date for r in parts.select("sale_date").distinct().collect()]
-        if not days:
-            return
-        paths = _existing(spark, [f"{partials_dir}/sale_date={d.isoformat()}" for d in days])
-        merged = parts
-        if paths:
-            kept = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", partials_dir)
-                    .parquet(*paths).filter(F.col("batch_id") != batch_id))
-            merged = kept.select(*parts.columns).unionByName(parts)
-        # Clustered by day, so each day partition is rewritten as one file; the
-        # reliable checkpoint makes the rows to write independent of the files
-        # they replace.
-        merged = merged.repartition("sale_date").checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_date").parquet(partials_dir))
-        (daily_totals(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_date").parquet(totals_dir))
+        # Cached, not checkpointed: a lost block is recomputed from this same
+        # micro-batch, which reads the same input files and state version.
+        parts = (_partials(batch)
+                 .withColumn("sale_month", F.trunc("sale_date", "month"))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .repartition("sale_month").persist())
+        # The months this batch touched: bounded by the calendar.
+        months = [r.sale_month for r in parts.select("sale_month").distinct().collect()]
+        if months:
+            # Append-only partials. A batch replayed after a failure writes the
+            # very same rows again (same files, same state version), so readers
+            # take distinct rows and the replay changes nothing.
+            parts.write.mode("append").partitionBy("sale_month").parquet(partials_dir)
+            paths = _existing(spark, [f"{partials_dir}/sale_month={m.isoformat()}"
+                                      for m in months])
+            touched = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", partials_dir)
+                       .parquet(*paths).distinct())
+            totals = daily_totals(touched).withColumn("sale_month", F.trunc("sale_date", "month"))
+            (totals.repartition("sale_month").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("sale_month").parquet(totals_dir))
+        parts.unpersist()
     return apply
 
 
@@ -136,13 +137,12 @@ def live_daily_revenue(spark: SparkSession, source_dir: str, sink_dir: str, chec
     """Running sales totals per invoice day, kept in ``sink_dir/daily``.
 
     Each micro-batch of new distinct sale lines is reduced to per-(day,
-    invoice) partials tagged with the batch id. For every day the batch
-    touched, that day's partial rows from other batches are merged with the
-    new ones and the day is rewritten, in the partials and in the totals; an
-    invoice spread over several batches therefore counts once and a late line
-    updates its own day. A batch replayed after a restart first drops its own
-    earlier rows, so it leaves the same tables. Each write replaces only the
-    day partitions the batch touched.
+    invoice) partials tagged with the batch id and appended under their month.
+    The daily totals of every month the batch touched are then recomputed
+    from that month's partials (distinct rows, so a replayed batch counts
+    once) and only those month partitions of the totals are replaced. An
+    invoice spread over several batches counts once and a late line updates
+    its own day.
     """
     rows = counted_sales(deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger),
                                       watermark))
