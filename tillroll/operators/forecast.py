@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import round_half_even, week_start
 from tillroll.operators.smoothing import fit_damped, seasonal_or_trend
+from tillroll.session import ship_by_value
 
 HOLT_WINTERS = "Holt-Winters"
 TREND_ONLY = "Double Exp (Trend-only)"
@@ -209,3 +210,6 @@ def backtest_summary(results: DataFrame) -> DataFrame:
     return results.agg(F.count(F.lit(1)).alias("products"),
                        F.count_if(F.col("avg_model_mae") < F.col("avg_naive_mae"))
                        .alias("products_beating_naive"))
+
+
+ship_by_value(__name__)

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from tillroll.functions import week_start
+from tillroll.session import ship_by_value
 
 PAIR = ["product_key", "store_key"]
 
@@ -288,3 +289,6 @@ def periodic_review_inventory(weekly: DataFrame, products: int = 300, stores: in
             .join(axis.select("week_index", "week_start"), "week_index")
             .select(*PAIR, "week_start", "week_index", "net_units", "stock_on_hand",
                     "target_stock", "review_week"))
+
+
+ship_by_value(__name__)

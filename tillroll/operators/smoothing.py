@@ -26,6 +26,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillroll.session import ship_by_value
+
 ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
 BETAS = (0.01, 0.05, 0.1, 0.2)
 GAMMAS = (0.01, 0.05, 0.1, 0.3)
@@ -133,3 +135,6 @@ def seasonal_or_trend(y, period: int = 52, horizon: int = 8) -> tuple[str, Fit]:
     if len(y) >= 2 * period:
         return "Holt-Winters", fit_damped(y, period, horizon)
     return "Double Exp (Trend-only)", fit_damped(y, 0, horizon)
+
+
+ship_by_value(__name__)

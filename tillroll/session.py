@@ -40,3 +40,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value inside Python UDFs.
+
+    The forecast and inventory UDFs call helpers from their own modules; by
+    value, executors need only NumPy and pandas, not this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
