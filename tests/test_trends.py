@@ -13,7 +13,7 @@ from tillroll.plans import trends
 
 NAMES = ["enrich_sales", "sales_totals", "daily_sales", "monthly_trend", "quarterly_trend",
          "seasonality", "seasonality_flags", "top_products_by_revenue", "top_countries",
-         "business_kpis"]
+         "business_kpis", "returns_by_product"]
 ORDERED = {"top_products_by_revenue", "top_countries"}
 
 
@@ -24,7 +24,8 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["daily_sales", "monthly_trend", "seasonality_flags",
-                                  "top_products_by_revenue", "business_kpis"])
+                                  "top_products_by_revenue", "business_kpis",
+                                  "returns_by_product"])
 def test_odd_rows(spark, odd, name):
     assert_matches_sql(getattr(trends, name)(spark, odd), odd,
                        getattr(trends, name.upper() + "_SQL"), ordered=name in ORDERED)

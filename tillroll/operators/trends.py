@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import (
     month_name, month_start, pct_change, product_label, quarter_start, round_half_even,
+    safe_ratio,
 )
 
 
@@ -180,3 +181,25 @@ def monthly_mart_rows(monthly: DataFrame) -> DataFrame:
         F.col("revenue").cast("decimal(14,2)").alias("revenue"), "units",
         round_half_even("mom_change_pct", 2).cast("decimal(12,2)").alias("mom_change_pct"),
         round_half_even("yoy_change_pct", 2).cast("decimal(12,2)").alias("yoy_change_pct"))
+
+
+def returns_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: units sold, units returned, return lines and return rate.
+
+    Sold units are the non-return quantities, returned units the negated
+    return quantities; the rate is returned / sold (NULL when nothing sold).
+    The fact is aggregated per product before the (catalogue-sized) join.
+    """
+    per = (fact.groupBy("product_key")
+           .agg(F.sum(F.when(~F.col("is_return"), F.col("quantity"))).cast("bigint")
+                .alias("sold_units"),
+                F.sum(F.when(F.col("is_return"), -F.col("quantity"))).cast("bigint")
+                .alias("returned_units"),
+                F.count_if("is_return").alias("return_lines")))
+    per = per.select("product_key", F.coalesce("sold_units", F.lit(0)).alias("sold_units"),
+                     F.coalesce("returned_units", F.lit(0)).alias("returned_units"),
+                     "return_lines")
+    return (per.join(products.select("product_key", "stock_code", "description"), "product_key")
+            .select("product_key", "stock_code", "description", "sold_units", "returned_units",
+                    "return_lines",
+                    safe_ratio(F.col("returned_units"), F.col("sold_units")).alias("return_rate")))

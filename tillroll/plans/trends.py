@@ -64,6 +64,12 @@ def top_countries(spark: SparkSession, warehouse: str | None, n: int = 10) -> Da
     return ops.top_countries(_lines(spark, warehouse, stores=True), n)
 
 
+def returns_by_product(spark: SparkSession, warehouse: str | None) -> DataFrame:
+    """Units sold and returned per catalogue product, with the return rate."""
+    fact, products = tables(spark, warehouse, "fact_sales", "dim_product")
+    return ops.returns_by_product(fact, products)
+
+
 def business_kpis(spark: SparkSession, warehouse: str | None) -> DataFrame:
     return ops.business_kpis(_lines(spark, warehouse, dates=True, products=True, stores=True))
 
@@ -220,3 +226,14 @@ SELECT month_start AS year_month, CAST(revenue AS DECIMAL(14,2)) AS revenue, uni
        CAST(round_even(yoy_change_pct, 2) AS DECIMAL(12,2)) AS yoy_change_pct
 FROM m
 """
+
+RETURNS_BY_PRODUCT_SQL = """
+SELECT f.product_key, p.stock_code, p.description,
+       CAST(coalesce(sum(CASE WHEN NOT f.is_return THEN f.quantity END), 0) AS BIGINT) AS sold_units,
+       CAST(coalesce(sum(CASE WHEN f.is_return THEN -f.quantity END), 0) AS BIGINT) AS returned_units,
+       count(*) FILTER (WHERE f.is_return) AS return_lines,
+       CAST(coalesce(sum(CASE WHEN f.is_return THEN -f.quantity END), 0) AS DOUBLE)
+         / nullif(coalesce(sum(CASE WHEN NOT f.is_return THEN f.quantity END), 0), 0) AS return_rate
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+GROUP BY ALL
+"""
