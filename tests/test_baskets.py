@@ -75,13 +75,14 @@ def test_pairs_equal_brute_force(spark, split_above):
     lists.append(catalogue)  # one large basket holding every item
     fact, prods = _fact(spark, lists)
     n, items, pairs = _brute_force(lists, 3)
-    bdf = ops.baskets(fact, prods)
-    got = ops.pair_counts(bdf, 3, split_above=split_above, split_partitions=4)
+    bdf, items_df = ops.id_baskets(fact, prods), ops.item_dictionary(prods)
+    got = ops.pair_counts(bdf, items_df, 3, split_above=split_above, split_partitions=4)
     want = [(a[0], a[1], b[0], b[1], c) for (a, b), c in pairs.items()]
     assert_same_rows(rows_of_spark(got), want)
-    sup = {(r.stock_code, r.description): r.baskets for r in ops.item_support(bdf).collect()}
+    sup = {(r.stock_code, r.description): r.baskets
+           for r in ops.item_support(bdf, items_df).collect()}
     assert sup == dict(items)
-    lifted = ops.pair_lift(bdf, 3)
+    lifted = ops.pair_lift(bdf, items_df, 3)
     for r in lifted.collect():
         assert r.co_occurrence_count <= min(r.support_a, r.support_b) * n + 1e-9
         assert abs(r.lift - r.support_ab / (r.support_a * r.support_b)) < 1e-9 * r.lift
@@ -93,7 +94,7 @@ def test_pairs_equal_brute_force(spark, split_above):
 def test_lift_hand_case(spark):
     a, b, c = ("1", "A"), ("2", "B"), ("3", "C")
     fact, prods = _fact(spark, [[a, a, b], [a, b], [a, c], [b, c], [a]])
-    lifted = ops.pair_lift(ops.baskets(fact, prods), 1)
+    lifted = ops.pair_lift(ops.id_baskets(fact, prods), ops.item_dictionary(prods), 1)
     row = lifted.filter("product_a = '1 - A' and product_b = '2 - B'").first()
     assert row.co_occurrence_count == 2 and row.support_ab == 0.5
     assert abs(row.lift - 8 / 9) < 1e-12

@@ -7,6 +7,9 @@ every support.
 
 Plan shape:
 
+0. Items are cleaned and numbered once, over the catalogue; counting works
+   on integer item ids (in item order), and labels are joined back only to
+   the final, small results.
 1. Lines -> baskets: one shuffle by invoice. ``collect_set`` deduplicates on
    the map side, and a basket can hold at most one entry per catalogue item.
 2. Item support: explode baskets and count per item (partially aggregated
@@ -22,7 +25,7 @@ Plan shape:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import VARIANT_STOP_WORDS, stock_code_prefix, strip_blanks, word_tokens
@@ -32,16 +35,36 @@ def item_struct() -> Column:
     return F.struct(F.col("stock_code"), F.col("description"))
 
 
+def catalogue_items(products: DataFrame) -> DataFrame:
+    """Each product's item (stripped code and description) and an item id.
+
+    Item identity depends only on the product, so the clean-up runs over the
+    catalogue, not over sales lines. Ids number the distinct items in
+    (stock_code, description) order, so ordering ids orders items; the window
+    runs over the catalogue, a dimension-sized table.
+    """
+    clean = products.select(
+        "product_key",
+        strip_blanks("stock_code").alias("stock_code"),
+        strip_blanks(F.coalesce(F.col("description"), F.lit("UNKNOWN"))).alias("description"))
+    ids = (clean.select("stock_code", "description").distinct()
+           .withColumn("item_id", F.row_number().over(
+               Window.orderBy("stock_code", "description")).cast("int")))
+    return clean.join(ids, ["stock_code", "description"]).select(
+        "product_key", "item_id", "stock_code", "description")
+
+
+def item_dictionary(products: DataFrame) -> DataFrame:
+    """item_id -> (stock_code, description), one row per item."""
+    return catalogue_items(products).select("item_id", "stock_code", "description").distinct()
+
+
 def basket_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Non-return lines with an invoice, as (invoice, stock_code, description)."""
     lines = (fact.filter(~F.col("is_return") & F.col("invoice").isNotNull())
-                 .select("invoice", "product_key")
-                 .join(products.select("product_key", "stock_code", "description"),
-                       "product_key"))
-    return lines.select(
-        "invoice",
-        strip_blanks("stock_code").alias("stock_code"),
-        strip_blanks(F.coalesce(F.col("description"), F.lit("UNKNOWN"))).alias("description"))
+                 .select("invoice", "product_key"))
+    return (lines.join(catalogue_items(products), "product_key")
+            .select("invoice", "stock_code", "description"))
 
 
 def baskets(fact: DataFrame, products: DataFrame, min_items: int = 2) -> DataFrame:
@@ -52,17 +75,28 @@ def baskets(fact: DataFrame, products: DataFrame, min_items: int = 2) -> DataFra
             .filter(F.col("n_items") >= min_items))
 
 
+def id_baskets(fact: DataFrame, products: DataFrame, min_items: int = 2) -> DataFrame:
+    """Multi-item baskets as sorted arrays of integer item ids (for counting)."""
+    lines = (fact.filter(~F.col("is_return") & F.col("invoice").isNotNull())
+                 .select("invoice", "product_key")
+                 .join(catalogue_items(products).select("product_key", "item_id"), "product_key"))
+    per_invoice = (lines.groupBy("invoice")
+                   .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    return (per_invoice.select("invoice", "items", F.size("items").cast("int").alias("n_items"))
+            .filter(F.col("n_items") >= min_items))
+
+
 def basket_count(basket_df: DataFrame) -> Column:
     """N, the number of multi-item baskets, as a scalar."""
     return basket_df.select(F.count(F.lit(1))).scalar()
 
 
-def item_support(basket_df: DataFrame) -> DataFrame:
+def item_support(basket_df: DataFrame, items: DataFrame) -> DataFrame:
     """Baskets containing each item, as a count and as a share of N."""
     n = basket_count(basket_df)
-    counts = (basket_df.select(F.inline("items"))
-              .groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("baskets")))
-    return counts.withColumn("support", F.col("baskets").cast("double") / n.cast("double"))
+    return (item_counts(basket_df).join(items, "item_id")
+            .select("stock_code", "description", "baskets",
+                    (F.col("baskets").cast("double") / n.cast("double")).alias("support")))
 
 
 def _emit_pairs(rows: DataFrame) -> DataFrame:
@@ -71,12 +105,22 @@ def _emit_pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("a"), F.explode(later).alias("b"))
 
 
-def pair_counts(basket_df: DataFrame, min_count: int = 10,
-                split_above: int = 500, split_partitions: int | None = None) -> DataFrame:
-    """Baskets containing each unordered item pair, for pairs in >= min_count."""
-    frequent = (basket_df.select(F.explode("items").alias("item"))
-                .groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= min_count).select("item"))
+def item_counts(basket_df: DataFrame) -> DataFrame:
+    """(item_id, baskets): multi-item baskets containing each item id."""
+    return (basket_df.select(F.explode("items").alias("item_id"))
+            .groupBy("item_id").agg(F.count(F.lit(1)).alias("baskets")))
+
+
+def pair_id_counts(basket_df: DataFrame, min_count: int = 10, split_above: int = 500,
+                   split_partitions: int | None = None,
+                   counts: DataFrame | None = None) -> DataFrame:
+    """(a, b, co_occurrence_count) over item ids, a < b, for pairs in >= min_count.
+
+    ``counts`` (from ``item_counts``) is reused when the caller has it.
+    """
+    counts = item_counts(basket_df) if counts is None else counts
+    frequent = (counts.filter(F.col("baskets") >= min_count)
+                .select(F.col("item_id").alias("item")))
     pruned = (basket_df.select("invoice", F.explode("items").alias("item"))
               .join(frequent, "item", "left_semi")
               .groupBy("invoice").agg(F.array_sort(F.collect_list("item")).alias("items"))
@@ -87,12 +131,24 @@ def pair_counts(basket_df: DataFrame, min_count: int = 10,
     large = (large.repartition(split_partitions, "invoice", "pos") if split_partitions
              else large.repartition("invoice", "pos"))
     pairs = _emit_pairs(small).unionByName(_emit_pairs(large))
-    counted = (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co_occurrence_count"))
-               .filter(F.col("co_occurrence_count") >= min_count))
-    return counted.select(
-        F.col("a.stock_code").alias("stock_code_a"), F.col("a.description").alias("description_a"),
-        F.col("b.stock_code").alias("stock_code_b"), F.col("b.description").alias("description_b"),
-        "co_occurrence_count")
+    return (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co_occurrence_count"))
+            .filter(F.col("co_occurrence_count") >= min_count))
+
+
+def _labelled(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    a = items.select(F.col("item_id").alias("a"), F.col("stock_code").alias("stock_code_a"),
+                     F.col("description").alias("description_a"))
+    b = items.select(F.col("item_id").alias("b"), F.col("stock_code").alias("stock_code_b"),
+                     F.col("description").alias("description_b"))
+    return pairs.join(a, "a").join(b, "b")
+
+
+def pair_counts(basket_df: DataFrame, items: DataFrame, min_count: int = 10,
+                split_above: int = 500, split_partitions: int | None = None) -> DataFrame:
+    """Baskets containing each unordered item pair, for pairs in >= min_count."""
+    counted = pair_id_counts(basket_df, min_count, split_above, split_partitions)
+    return _labelled(counted, items).select(
+        "stock_code_a", "description_a", "stock_code_b", "description_b", "co_occurrence_count")
 
 
 def is_variant_pair(code_a: Column, desc_a: Column, code_b: Column, desc_b: Column,
@@ -119,27 +175,24 @@ def classify_pairs(pairs: DataFrame, stop_words=VARIANT_STOP_WORDS) -> DataFrame
         "pair_type", F.when(variant, F.lit("Variant")).otherwise(F.lit("Cross-Category")))
 
 
-def pair_lift(basket_df: DataFrame, min_count: int = 10, **kw) -> DataFrame:
+def pair_lift(basket_df: DataFrame, items: DataFrame, min_count: int = 10, **kw) -> DataFrame:
     """Frequent pairs with supports, lift and type, labelled 'code - description'."""
-    n = basket_count(basket_df)
-    support = item_support(basket_df).select("stock_code", "description", "baskets")
-    pairs = classify_pairs(pair_counts(basket_df, min_count, **kw))
-    sa = support.select(F.col("stock_code").alias("stock_code_a"),
-                        F.col("description").alias("description_a"),
-                        F.col("baskets").alias("baskets_a"))
-    sb = support.select(F.col("stock_code").alias("stock_code_b"),
-                        F.col("description").alias("description_b"),
-                        F.col("baskets").alias("baskets_b"))
-    joined = (pairs.join(sa, ["stock_code_a", "description_a"])
-                   .join(sb, ["stock_code_b", "description_b"]))
-    nd = n.cast("double")
-    supports = joined.select(
+    n = basket_count(basket_df).cast("double")
+    support = item_counts(basket_df)
+    counted = pair_id_counts(basket_df, min_count, counts=support, **kw)
+    with_support = (counted
+                    .join(support.select(F.col("item_id").alias("a"),
+                                         F.col("baskets").alias("baskets_a")), "a")
+                    .join(support.select(F.col("item_id").alias("b"),
+                                         F.col("baskets").alias("baskets_b")), "b"))
+    pairs = classify_pairs(_labelled(with_support, items))
+    supports = pairs.select(
         label("stock_code_a", "description_a").alias("product_a"),
         label("stock_code_b", "description_b").alias("product_b"),
         "co_occurrence_count",
-        (F.col("baskets_a") / nd).alias("support_a"),
-        (F.col("baskets_b") / nd).alias("support_b"),
-        (F.col("co_occurrence_count") / nd).alias("support_ab"),
+        (F.col("baskets_a") / n).alias("support_a"),
+        (F.col("baskets_b") / n).alias("support_b"),
+        (F.col("co_occurrence_count") / n).alias("support_ab"),
         "pair_type")
     lift = F.col("support_ab") / (F.col("support_a") * F.col("support_b"))
     return supports.select("product_a", "product_b", "co_occurrence_count", "support_a",

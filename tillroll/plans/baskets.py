@@ -9,47 +9,55 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as ops
 from tillroll.plans._common import tables
-from tillroll.sources import mart_location, write_csv
+from tillroll.session import checkpoint_dir
+from tillroll.sources import mart_location, read_csv, write_csv
 
 log = logging.getLogger("tillroll")
 
+PAIR_FILE_SCHEMA = (
+    "product_a STRING, product_b STRING, co_occurrence_count BIGINT, support_a DOUBLE, "
+    "support_b DOUBLE, support_ab DOUBLE, lift DOUBLE, pair_type STRING"
+)
 
-def _baskets(spark, warehouse) -> DataFrame:
+
+def _baskets(spark, warehouse) -> tuple[DataFrame, DataFrame]:
+    """(multi-item baskets of item ids, item dictionary)."""
     fact, products = tables(spark, warehouse, "fact_sales", "dim_product")
-    return ops.baskets(fact, products)
+    return ops.id_baskets(fact, products), ops.item_dictionary(products)
 
 
 def basket_contents(spark: SparkSession, warehouse: str | None) -> DataFrame:
-    return _baskets(spark, warehouse)
+    fact, products = tables(spark, warehouse, "fact_sales", "dim_product")
+    return ops.baskets(fact, products)
 
 
 def item_support(spark: SparkSession, warehouse: str | None) -> DataFrame:
-    return ops.item_support(_baskets(spark, warehouse))
+    return ops.item_support(*_baskets(spark, warehouse))
 
 
 def pair_counts(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    return ops.pair_counts(_baskets(spark, warehouse), min_count)
+    return ops.pair_counts(*_baskets(spark, warehouse), min_count)
 
 
 def classify_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    pairs = ops.classify_pairs(ops.pair_counts(_baskets(spark, warehouse), min_count))
+    pairs = ops.classify_pairs(ops.pair_counts(*_baskets(spark, warehouse), min_count))
     return pairs.select(ops.label("stock_code_a", "description_a").alias("product_a"),
                         ops.label("stock_code_b", "description_b").alias("product_b"),
                         "co_occurrence_count", "pair_type")
 
 
 def pair_confidence(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    return ops.pair_confidence(ops.pair_lift(_baskets(spark, warehouse), min_count))
+    return ops.pair_confidence(ops.pair_lift(*_baskets(spark, warehouse), min_count))
 
 
 def variant_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10,
                   n: int | None = None) -> DataFrame:
-    return ops.ranked_pairs(ops.pair_lift(_baskets(spark, warehouse), min_count), "Variant", n)
+    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse), min_count), "Variant", n)
 
 
 def cross_category_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10,
                          n: int | None = None) -> DataFrame:
-    return ops.ranked_pairs(ops.pair_lift(_baskets(spark, warehouse), min_count),
+    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse), min_count),
                             "Cross-Category", n)
 
 
@@ -66,18 +74,25 @@ def market_basket_pairs(spark: SparkSession, warehouse: str | None, min_count: i
 
     Each list is written by descending lift as a headered CSV folder under
     ``output_dir`` (default: ``market_basket`` under the session warehouse).
-    The pairs are computed once, persisted for the two writes, and returned.
+    The baskets are built once (checkpointed) and the pairs computed once and
+    cached for the two writes; the saved lists are read back and returned.
     """
-    basket_df = _baskets(spark, warehouse)
+    checkpoint_dir(spark)
+    # Baskets feed N, the item supports and the pair counts: built once and
+    # written as a reliable checkpoint rather than rebuilt from the fact.
+    basket_df, items = _baskets(spark, warehouse)
+    basket_df = basket_df.checkpoint()
     target = output_dir or mart_location(spark, "market_basket")
     n_baskets = basket_df.count()
     log.info("market basket: %d multi-item baskets", n_baskets)
-    lifted = ops.pair_lift(basket_df, min_count).persist()
+    lifted = ops.pair_lift(basket_df, items, min_count).persist()
     order = [F.desc("lift"), "product_a", "product_b"]
     write_csv(lifted.filter(F.col("pair_type") == "Variant"), f"{target}/variant_pairs", order)
     write_csv(lifted.filter(F.col("pair_type") == "Cross-Category"),
               f"{target}/cross_category_pairs", order)
-    return lifted
+    lifted.unpersist()
+    return read_csv(spark, [f"{target}/variant_pairs", f"{target}/cross_category_pairs"],
+                    PAIR_FILE_SCHEMA)
 
 
 _ITEMS = """

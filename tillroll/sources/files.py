@@ -19,7 +19,7 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read a headered CSV with a declared schema; a missing path is an error.
 
     Malformed rows fail the read (FAILFAST) instead of becoming NULLs.
