@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -36,6 +36,9 @@ def test_scores_agree_with_qcut(spark, values):
 @given(st.lists(st.lists(st.integers(min_value=-20, max_value=60), min_size=6, max_size=6),
                 min_size=1, max_size=8))
 def test_stock_is_never_negative(units):
+    # Only pairs with positive total net units are kept and simulated.
+    units = [row for row in units if sum(row) > 0]
+    assume(units)
     r = inv.simulate_stock(np.array(units, dtype=np.int64))
     assert (r["stock"] >= 0).all()
     no_restock = r["rp"] == 0
