@@ -6,7 +6,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, rows_of_spark
 from tillroll.operators import inventory as ops
