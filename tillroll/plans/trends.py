@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import trends as ops
 from tillroll.plans._common import tables
@@ -89,7 +90,7 @@ def sales_trend_mart(spark: SparkSession, warehouse: str | None,
 
 def sales_trend_report(spark: SparkSession, warehouse: str | None,
                        report_dir: str | None = None, n: int = 10) -> DataFrame:
-    """Write the five trend tables as one bundle; returns what was written.
+    """Write the five trend tables as one bundle; returns each table's stored row count.
 
     The bundle lands in ``report_dir`` (default: ``sales_trend_report`` under
     the session's warehouse folder), one headered CSV folder per table.
@@ -104,9 +105,14 @@ def sales_trend_report(spark: SparkSession, warehouse: str | None,
         "top_countries": ops.top_countries(_lines(spark, warehouse, stores=True), n),
     }
     written = export_report(bundle, target)
-    rows = [(name, path, spark.read.option("header", True).csv(path).count())
-            for name, path in written.items()]
-    return spark.createDataFrame(rows, "table_name string, location string, rows bigint")
+    summaries = [spark.read.option("header", True).csv(path)
+                 .agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("table_name"), F.lit(path).alias("location"), "rows")
+                 for name, path in written.items()]
+    out = summaries[0]
+    for more in summaries[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 _LINES = """
