@@ -171,11 +171,13 @@ def _explode(sim: DataFrame, axis: DataFrame) -> DataFrame:
 def dense_panel(weekly: DataFrame) -> DataFrame:
     """Every kept pair x every axis week, net units zero-filled."""
     hist, axis = pair_histories(weekly)
+    # The week -> units map is built once per pair, then looked up per week.
+    with_map = hist.select(*PAIR, "n_weeks",
+                           F.map_from_arrays("idx", "units").alias("by_week"))
     units = F.transform(
         F.sequence(F.lit(1), F.col("n_weeks").cast("int")),
-        lambda i: F.coalesce(F.element_at(F.map_from_arrays("idx", "units"), i),
-                             F.lit(0).cast("bigint")))
-    rows = hist.select(*PAIR, F.posexplode(units).alias("pos", "net_units"))
+        lambda i: F.coalesce(F.element_at(F.col("by_week"), i), F.lit(0).cast("bigint")))
+    rows = with_map.select(*PAIR, F.posexplode(units).alias("pos", "net_units"))
     return (rows.select(*PAIR, (F.col("pos") + 1).cast("int").alias("week_index"), "net_units")
             .join(axis.select("week_index", "week_start"), "week_index")
             .select(*PAIR, "week_start", "week_index", "net_units"))
