@@ -114,3 +114,27 @@ def test_exact_quantiles_match_numpy(spark, n):
     got = sorted((r.k, r.edge) for r in ops.exact_quantile_table(df, "v", partitions=3).collect())
     want = np.quantile(values, ops.QUINTILES)
     assert [e for _, e in got] == pytest.approx(list(want), abs=1e-12)
+
+
+def test_approximate_scores_stay_within_the_allowed_error(spark, sf001):
+    metrics = rfm.rfm_metrics(spark, sf001)
+    exact = {r.customer_key: r for r in rfm.rfm_scores(spark, sf001).collect()}
+    approx = {r.customer_key: r for r in rfm.rfm_scores_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    values = {r.customer_key: r for r in metrics.collect()}
+    for metric, col in (("recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        e_edges = metrics.select(ops.quantile_edges(metrics, metric)).first()[0]
+        a_edges = metrics.select(ops.quantile_edges(metrics, metric, accuracy=1000)).first()[0]
+        ordered = sorted(values, key=lambda k: (float(getattr(values[k], metric)), k))
+        scores = [getattr(approx[k], col) for k in ordered]
+        assert all(1 <= s <= 5 for s in scores)
+        if metric == "recency":
+            assert scores == sorted(scores, reverse=True)
+        else:
+            assert scores == sorted(scores)
+        for k in ordered:
+            a, e = getattr(approx[k], col), getattr(exact[k], col)
+            if a != e:
+                v = float(getattr(values[k], metric))
+                near = any(min(x, y) <= v <= max(x, y) for x in e_edges for y in a_edges)
+                assert near and abs(a - e) <= 2, (metric, k, v, a, e)
