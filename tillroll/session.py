@@ -34,13 +34,18 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage. ``fallback`` is used only
-    when the session has no such setting (local runs and tests).
+    On a cluster this setting names shared storage. A folder already set on
+    the SparkContext is kept; ``fallback`` is used only when neither is set
+    (local runs).
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if current and not configured:
+        return current
+    configured = configured or fallback
     if not configured:
         raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if current is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
