@@ -130,3 +130,16 @@ def test_saved_lists(spark, sf001, scratch_dir):
     assert saved.count() == n_var
     lifts = [float(r.lift) for r in saved.collect()]
     assert lifts == sorted(lifts, reverse=True)
+
+
+@pytest.mark.parametrize("name", ["classify_pairs", "pair_confidence", "variant_pairs",
+                                  "cross_category_pairs"])
+def test_scored_pairs_match_sql(spark, sf001, name):
+    assert_matches_sql(getattr(baskets, name)(spark, sf001), sf001,
+                       getattr(baskets, name.upper() + "_SQL"),
+                       ordered=name in ("variant_pairs", "cross_category_pairs"))
+
+
+def test_saved_pairs_match_sql(spark, odd, scratch_dir):
+    assert_matches_sql(baskets.market_basket_pairs(spark, odd, output_dir=scratch_dir), odd,
+                       baskets.MARKET_BASKET_PAIRS_SQL)

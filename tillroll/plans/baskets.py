@@ -141,3 +141,58 @@ SELECT product_key, stock_code,
             THEN regexp_extract(u, '^([0-9]{4,5}|[A-Z0-9]+?)[A-Z]{1,2}$', 1) ELSE u END AS prefix
 FROM u
 """
+
+
+def _variant_words_sql() -> str:
+    from tillroll.functions import VARIANT_STOP_WORDS
+    return "[" + ", ".join(f"'{w}'" for w in VARIANT_STOP_WORDS) + "]"
+
+
+def _prefix_sql(code: str) -> str:
+    u = f"upper({code})"
+    return (f"CASE WHEN regexp_full_match({u}, '([0-9]{{4,5}}|[A-Z0-9]+?)[A-Z]{{1,2}}') "
+            f"THEN regexp_extract({u}, '^([0-9]{{4,5}}|[A-Z0-9]+?)[A-Z]{{1,2}}$', 1) ELSE {u} END")
+
+
+def _words_sql(desc: str) -> str:
+    return (f"list_sort(list_distinct(list_filter(regexp_extract_all(upper({desc}), "
+            f"'[\\p{{L}}\\p{{N}}_]+'), lambda t: NOT list_contains({_variant_words_sql()}, t))))")
+
+
+def _lift_sql(min_count: int = 10) -> str:
+    return """
+WITH m AS (""" + _MULTI + """),
+n AS (SELECT count(DISTINCT invoice) AS n FROM m),
+s AS (SELECT stock_code, description, count(*) AS c FROM m GROUP BY ALL),
+p AS (""" + _pairs_sql(min_count) + """),
+j AS (
+  SELECT p.*, sa.c / n.n AS support_a, sb.c / n.n AS support_b,
+         p.co_occurrence_count / n.n AS support_ab,
+         """ + _prefix_sql("p.stock_code_a") + """ AS pa,
+         """ + _prefix_sql("p.stock_code_b") + """ AS pb,
+         """ + _words_sql("p.description_a") + """ AS wa,
+         """ + _words_sql("p.description_b") + """ AS wb
+  FROM p, n,
+       s sa, s sb
+  WHERE sa.stock_code = p.stock_code_a AND sa.description = p.description_a
+    AND sb.stock_code = p.stock_code_b AND sb.description = p.description_b)
+SELECT stock_code_a || ' - ' || description_a AS product_a,
+       stock_code_b || ' - ' || description_b AS product_b,
+       co_occurrence_count, support_a, support_b, support_ab,
+       support_ab / (support_a * support_b) AS lift,
+       CASE WHEN (pa = pb AND length(pa) >= 4) OR (len(wa) > 0 AND wa = wb)
+            THEN 'Variant' ELSE 'Cross-Category' END AS pair_type
+FROM j
+"""
+
+
+MARKET_BASKET_PAIRS_SQL = _lift_sql()
+CLASSIFY_PAIRS_SQL = ("SELECT product_a, product_b, co_occurrence_count, pair_type FROM ("
+                      + MARKET_BASKET_PAIRS_SQL + ")")
+PAIR_CONFIDENCE_SQL = ("SELECT product_a, product_b, support_ab, lift, support_ab / support_a AS "
+                       "confidence_a_to_b, support_ab / support_b AS confidence_b_to_a FROM ("
+                       + MARKET_BASKET_PAIRS_SQL + ")")
+VARIANT_PAIRS_SQL = ("SELECT * FROM (" + MARKET_BASKET_PAIRS_SQL + ") WHERE pair_type = 'Variant' "
+                     "ORDER BY lift DESC, product_a, product_b")
+CROSS_CATEGORY_PAIRS_SQL = ("SELECT * FROM (" + MARKET_BASKET_PAIRS_SQL + ") WHERE pair_type = "
+                            "'Cross-Category' ORDER BY lift DESC, product_a, product_b")
