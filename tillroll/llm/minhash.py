@@ -18,11 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import textscan
 from tillroll.llm.components import connected_components
+from tillroll.llm.joins import having
 
 BLOCK = 256
 
@@ -166,35 +168,40 @@ def _linked_in_block(frame: pd.DataFrame, how: Similarity) -> pd.DataFrame:
 
 
 def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
-    """Components of similar texts, for texts whose sets all differ.
+    """Components of similar texts.
 
-    ``sketches`` has ``id`` and ``bands`` (one row per distinct set) and is
-    read several times, so it should be stored; ``texts`` has ``id`` and
-    ``text`` and may hold more rows. Returns ``id`` and ``component`` of every
+    ``sketches`` has ``id`` and ``bands`` and is read several times, so it
+    should be stored; ``texts`` has ``id`` and ``text`` and may hold more rows.
+    Rows with equal ids must be equal. Returns ``id`` and ``component`` of every
     text that is similar to another; ``component`` is the smallest id.
     """
     placed = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = (placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("members"))
-              .where("members > 1"))
-    members = placed.join(shared, "bucket").checkpoint()
+    shared = (placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
+              .where("centre < last").select("bucket", "centre").checkpoint())
+    members = (having(placed, "bucket", shared.select("bucket")).distinct()
+               .join(shared, "bucket").checkpoint())
     stars = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    # Only the texts of candidates are moved, each once.
+    candidates = members.select("id").distinct().checkpoint()
+    texts = having(texts, "id", candidates).dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK)
     found = connected_components(confirmed(stars, texts, how))
 
-    # Buckets of three or more whose texts are not all in one component yet.
-    labelled = (members.where("members > 2").join(found, "id", "left")
-                .select("bucket", "id", "members", F.coalesce("component", "id").alias("component")))
-    open_buckets = (labelled.groupBy("bucket")
-                    .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"),
-                         F.count("*").alias("n"))
-                    .where("low <> high")
-                    .groupBy("who", "n").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    # Buckets whose texts are not all in one component yet; two texts were compared already.
+    labelled = (members.join(found, "id", "left")
+                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    unsettled = (labelled.groupBy("bucket")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                      F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), F.count("*").alias("members"))
+                 .where("members > 2 AND low < high")
+                 .groupBy("who", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    tiles = (labelled.join(open_buckets, "bucket")
+    tiles = (labelled.join(unsettled, "bucket")
              .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("bucket", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     late = (tiles.join(texts.select("id", "text"), "id").groupBy("bucket", "i", "j")
             .applyInPandas(lambda frame: _linked_in_block(frame, how), "a long, b long"))
     tied = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
-    return connected_components(late.unionByName(tied))
+    components = connected_components(late.unionByName(tied))
+    texts.unpersist()
+    return components

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 # A chunk's rows and 50 bits of a hash share one 64-bit sort key.
 ROW_BITS = 14
 CHUNK_ROWS = 1 << ROW_BITS
@@ -27,25 +27,18 @@ _WORD_WEIGHTS = np.cumprod(np.full(64, _ODD))
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 
-# A-Z become a-z; every other byte stays, so UTF-8 sequences are untouched.
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-
-# Space and the control characters from tab to carriage return.
-SPACE = np.zeros(256, dtype=bool)
-SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
-    x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xFF51AFD7ED558CCD)
-    x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    y = x >> np.uint64(32)
+    y ^= x
+    y *= np.uint64(0xD6E8FEB86659FD93)
+    y ^= y >> np.uint64(32)
+    return y
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+_BYTE_VALUE = mix(mix(np.arange(1, 257, dtype=np.uint64) * _ODD) * _ODD)
+# A-Z count as a-z; every other byte keeps its own value, so UTF-8 sequences are untouched.
+_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 
 
 class Chunk(NamedTuple):
@@ -97,6 +90,11 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         yield chunk(texts.slice(first, last - first), first)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Where the space and the control characters from tab to carriage return are."""
+    return (data == 32) | (data - np.uint8(9) < 5)
+
+
 def spans(is_gap: np.ndarray, offsets: np.ndarray) -> Spans:
     """Maximal runs of bytes that are no gap, never crossing the end of a row."""
     inside = np.zeros(len(is_gap) + 2, dtype=bool)
@@ -113,17 +111,26 @@ def spans(is_gap: np.ndarray, offsets: np.ndarray) -> Spans:
 
 
 class Hasher:
-    """Hashes of any byte ranges of one chunk."""
+    """Hashes of any byte ranges of one chunk, in lower case (A-Z only)."""
 
     def __init__(self, data: np.ndarray):
         n = len(data)
         powers, self._inverses = _POWERS.upto(n + 1)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[data] * powers[:n], out=self._sums[1:])
+        values = _BYTE_VALUE[data]
+        values *= powers[:n]
+        np.cumsum(values, out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverses[start])
 
+    def windows(self, size: int) -> np.ndarray:
+        """Hashes of all ranges of ``size`` bytes."""
+        count = max(len(self._sums) - size, 0)
+        sums = self._sums[size:] - self._sums[:count]
+        sums *= self._inverses[:count]
+        return mix(sums)
+
 
 class _Powers:
     """Powers of the polynomial's base and of its inverse, kept between the chunks of a task."""
@@ -147,9 +154,8 @@ _POWERS = _Powers()
 
 def words(piece: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Rows and hashes of the words between white space, in lower case (A-Z only)."""
-    data = LOWER[piece.data]
-    found = spans(SPACE[data], piece.offsets)
-    return found.row, Hasher(data)(found.start, found.end)
+    found = spans(is_space(piece.data), piece.offsets)
+    return found.row, Hasher(piece.data)(found.start, found.end)
 
 
 def word_shingles(piece: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,14 +182,17 @@ def char_shingles(piece: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     A shorter row that is not empty has one shingle: all of it.
     """
-    data = LOWER[piece.data]
     lengths = np.diff(piece.offsets)
-    counts = np.where(lengths > 0, np.maximum(lengths - size + 1, 1), 0)
-    row = np.repeat(np.arange(len(lengths)), counts)
-    before = np.cumsum(counts) - counts
-    start = np.arange(len(row)) + np.repeat(piece.offsets[:-1] - before, counts)
-    end = np.minimum(start + size, piece.offsets[1:][row])
-    return row, Hasher(data)(start, end)
+    row = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
+    hasher = Hasher(piece.data)
+    if not len(row):
+        return row, hasher(piece.offsets[:0], piece.offsets[:0])
+    # Every place a full shingle starts at, then the short rows.
+    whole = row[:max(len(row) - size + 1, 0)] == row[size - 1:]
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    return (np.concatenate([row[:len(whole)][whole], short]),
+            np.concatenate([hasher.windows(size)[whole],
+                            hasher(piece.offsets[short], piece.offsets[short + 1])]))
 
 
 def distinct_keys(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
