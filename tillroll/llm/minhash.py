@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -132,10 +131,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
         "a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _linked_in_block(frame: pd.DataFrame, how: Similarity) -> pd.DataFrame:
+def _linked_in_block(block: pa.Table, how: Similarity) -> pa.Table:
     """Compare all texts of a block; each one tied to the first text of its group."""
-    frame = frame.drop_duplicates("id").sort_values("id")
-    ids, texts = frame["id"].to_numpy(), pa.array(frame["text"], pa.large_string())
+    ids, first = np.unique(block.column("id").to_numpy(), return_index=True)
+    texts = block.column("text").take(pa.array(first)).combine_chunks()
     sets = []
     for piece in textscan.chunks(texts):
         keys = textscan.distinct_keys(*how.shingles(piece, how.shingle_size))
@@ -164,7 +163,7 @@ def _linked_in_block(frame: pd.DataFrame, how: Similarity) -> pd.DataFrame:
             break
         group = lower
     tied = group != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[group[tied]], "b": ids[tied]})
+    return pa.table({"a": ids[group[tied]], "b": ids[tied]})
 
 
 def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -200,7 +199,7 @@ def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("bucket", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     late = (tiles.join(texts.select("id", "text"), "id").groupBy("bucket", "i", "j")
-            .applyInPandas(lambda frame: _linked_in_block(frame, how), "a long, b long"))
+            .applyInArrow(lambda block: _linked_in_block(block, how), "a long, b long"))
     tied = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
     components = connected_components(late.unionByName(tied))
     texts.unpersist()

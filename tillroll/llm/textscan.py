@@ -90,6 +90,11 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         yield chunk(texts.slice(first, last - first), first)
 
 
+def word_weight(place: int) -> np.uint64:
+    """Factor of the word at ``place`` in the hash of a sequence."""
+    return _WORD_WEIGHTS[place]
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Where the space and the control characters from tab to carriage return are."""
     return (data == 32) | (data - np.uint8(9) < 5)
