@@ -157,6 +157,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash polynomial's base, and of its inverse."""
+    return _POWERS.upto(n)
+
+
 def words(piece: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Rows and hashes of the words between white space, in lower case (A-Z only)."""
     found = spans(is_space(piece.data), piece.offsets)
