@@ -82,8 +82,7 @@ def _windows(texts: DataFrame, filter_bits: np.ndarray | None = None) -> DataFra
                             spot = (seed >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
                             known = bits[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8) & 1 == 1
                             start, seed = start[known], seed[known]
-                    near = _surroundings(row, hashes, start).view(np.uint8).reshape(len(start), -1)
-                    width = near.shape[1]
+                    near, width = _surroundings(row, hashes, start), 4 * (2 * OVERLAP - 1)
                     blocks = pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(width), len(start), [None, pa.py_buffer(np.ascontiguousarray(near))])
                     yield pa.RecordBatch.from_arrays(
