@@ -202,7 +202,7 @@ def distinct_paths(draws: list[Path], chance: np.ndarray, ends: np.ndarray, seed
         options[np.array(barred) - 1] = 0
         steps, end = [], int(ends[word])
         while at < end:
-            pick = uniform(np.array([base + np.uint64(at * 64 + turn + 32)]))[0] * options.sum()
+            pick = uniform(np.array([base + np.uint64((step + len(steps)) * 64 + turn + 32)]))[0] * options.sum()
             size = min(int((np.cumsum(options) <= pick).sum()) + 1, len(options))
             steps.append((word, at, size, chance[at, size - 1]))
             at += size
