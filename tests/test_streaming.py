@@ -62,7 +62,7 @@ def test_dedup_resumes_without_loss_or_repeats(spark, scratch_dir):
     feed.stream_feed_dedup(spark, *args, max_files_per_trigger=1).awaitTermination()
     _land(scratch_dir, FILES[2:], first=2)
     feed.stream_feed_dedup(spark, *args, max_files_per_trigger=1).awaitTermination()
-    got = rows_of_spark(spark.read.parquet(f"{scratch_dir}/sink"))
+    got = rows_of_spark(feed.read_distinct_feed(spark, f"{scratch_dir}/sink"))
     assert_same_rows(got, rows_of_spark(_all_rows(spark).distinct()))
 
 
@@ -80,11 +80,28 @@ def test_daily_revenue_equals_batch_totals(spark, scratch_dir):
     assert day0[1:4] == (3, 5, 13)  # invoices 099, 100, 101; the late 099 line counted once
 
 
+def test_files_out_of_load_order_lose_nothing(spark, scratch_dir):
+    # Made-up loads, months apart, that land newest first, with a stop in between.
+    files = [[_row(str(900 + i), "A1", 1, i, 1.5, 60 * i), _row("900", "A1", 1, 0, 1.5, 0)] for i in range(4)][::-1]
+    args = (f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    _land(scratch_dir, files[:2])
+    feed.stream_feed_dedup(spark, *args, max_files_per_trigger=1).awaitTermination()
+    _land(scratch_dir, files[2:], first=2)
+    feed.stream_feed_dedup(spark, *args, max_files_per_trigger=1).awaitTermination()
+    want = spark.createDataFrame([r for f in files for r in f], schema_of("staging_transactions")).distinct()
+    assert_same_rows(rows_of_spark(feed.read_distinct_feed(spark, f"{scratch_dir}/sink")), rows_of_spark(want))
+
+
 def test_replayed_batch_leaves_same_totals(spark, scratch_dir):
-    rows = feed.counted_sales(_all_rows(spark).distinct())
+    # Prices whose sum depends on the order of the lines.
+    lines = [_row("700", f"P{i}", 3, 5, price, 5) for i, price in enumerate([0.1, 1e9, 0.2, 0.3, 7.7, 1e-3, 2e8, 0.7])]
+    frames = [spark.createDataFrame(rows, schema_of("staging_transactions")).coalesce(1)
+              for rows in (FILES[0], lines, lines[::-1])]
     apply = feed._upsert_batch(f"{scratch_dir}/sink")
-    apply(rows.filter(F.col("invoice") != "104"), 0)
-    apply(rows.filter(F.col("invoice") == "104"), 1)
+    apply(frames[0], 0)
+    apply(frames[1], 1)
     first = sorted(rows_of_spark(feed.read_daily_totals(spark, f"{scratch_dir}/sink")))
-    apply(rows.filter(F.col("invoice") == "104"), 1)
-    assert sorted(rows_of_spark(feed.read_daily_totals(spark, f"{scratch_dir}/sink"))) == first
+    apply(frames[2], 1)
+    again = sorted(rows_of_spark(feed.read_daily_totals(spark, f"{scratch_dir}/sink")))
+    assert_same_rows(again, first)
+    assert [row[1:4] for row in again if row[0] == "2024-01-06"] == [(1, 8, 24)]

@@ -6,11 +6,12 @@ in a checkpoint folder (so a restarted query resumes after the last committed
 micro-batch) and can be run continuously or, with ``available_now``, over
 whatever has landed and then stop.
 
-Repeated deliveries are identical in every column, ``loaded_at`` included,
-so deduplication keys on all nine columns with a watermark on ``loaded_at``:
-the state for a row is dropped once the stream has moved ``watermark`` past
-its load time, which keeps the state bounded. Lateness relative to the
-invoice date plays no part in this, so no row is dropped for being late.
+Repeated deliveries are identical in every column, ``loaded_at`` included. A
+micro-batch is therefore compared with the stored rows of the load days it
+touches, and with nothing else: no row is dropped for arriving late or out of
+order, and no state grows with the stream. Everything a micro-batch stores lies
+in partitions of its own, so a batch that is replayed after a failure replaces
+what it wrote before.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import checkpoint_dir
-from tillroll.sources.tables import schema_of
+from tillroll.sources.tables import SCHEMAS, schema_of
 
 FEED_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
                 "customer_id", "country", "loaded_at"]
@@ -34,16 +34,46 @@ def read_feed_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def deduplicated(stream: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Each distinct row once, whatever micro-batch its repeats land in.
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, checked through the Hadoop file system API."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            out.append(p)
+    return out
 
-    Watermarks need a zoned timestamp, so the load time is read as UTC into
-    ``load_ts``; it is a function of ``loaded_at``, so keying on it as well
-    changes nothing but lets the state expire.
-    """
-    with_ts = stream.withColumn("load_ts", F.col("loaded_at").cast("timestamp"))
-    return (with_ts.withWatermark("load_ts", watermark)
-            .dropDuplicates([*FEED_COLUMNS, "load_ts"]).select(*FEED_COLUMNS))
+
+def _stored(spark: SparkSession, folder: str, schema: str, day: str, days: list) -> DataFrame:
+    """Stored rows of the given days (partitions of ``day``)."""
+    schema = f"{schema}, {day} DATE, batch_id BIGINT"
+    paths = _existing(spark, [f"{folder}/{day}={d.isoformat()}" for d in days])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+
+def _store(rows: DataFrame, folder: str, day: str, batch_id: int) -> None:
+    """Write a batch's rows to its own partitions; large days are split over several tasks."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", day)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day, "batch_id").parquet(folder))
+
+
+def _store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> list:
+    """Store the rows of a batch that no earlier batch stored; returns the load days it touched."""
+    spark = batch.sparkSession
+    dated = batch.select(*FEED_COLUMNS, F.to_date("loaded_at").alias("load_day")).persist()
+    # Bounded by the calendar.
+    days = [row["load_day"] for row in dated.select("load_day").distinct().collect()]
+    earlier = (_stored(spark, folder, SCHEMAS["staging_transactions"], "load_day", days)
+               .where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS, "load_day"))
+    # Set difference treats NULLs as equal and returns each row once.
+    _store(dated.subtract(earlier), folder, "load_day", batch_id)
+    dated.unpersist()
+    return days
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -52,19 +82,26 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 
 def stream_feed_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                      watermark: str = "7 days", max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Append each distinct feed row once to a Parquet sink (exactly once).
+    """Store each distinct feed row once under ``sink_dir``, in partitions by load day.
 
-    Read the sink with ``spark.read.parquet(sink_dir)``; the file sink's log
-    lists only committed files.
+    Read the result with ``read_distinct_feed``.
     """
-    rows = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger), watermark)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _store_new_rows(batch, batch_id, sink_dir)
+
+    writer = (read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream
+              .foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
+def read_distinct_feed(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The rows that ``stream_feed_dedup`` stored."""
+    schema = f"{SCHEMAS['staging_transactions']}, load_day DATE, batch_id BIGINT"
+    return spark.read.schema(schema).parquet(sink_dir).select(*FEED_COLUMNS)
+
+
 def counted_sales(stream: DataFrame) -> DataFrame:
     """Sale lines that count towards revenue: digit invoices, positive quantity."""
     return stream.filter(F.col("invoice").rlike("^[0-9]") & (F.col("quantity") > 0))
@@ -85,69 +122,44 @@ def daily_totals(partials: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue")))
 
 
-PARTIALS_SCHEMA = ("sale_date DATE, invoice STRING, lines BIGINT, units BIGINT, revenue DOUBLE, "
-                   "batch_id BIGINT, sale_month DATE")
-
-
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that exist, checked through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            out.append(p)
-    return out
+PARTIALS_SCHEMA = "invoice STRING, lines BIGINT, units BIGINT, revenue DOUBLE"
 
 
 def _upsert_batch(sink_dir: str):
-    partials_dir, totals_dir = f"{sink_dir}/partials", f"{sink_dir}/daily"
+    rows_dir, partials_dir, totals_dir = (f"{sink_dir}/{name}" for name in ("rows", "partials", "daily"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Cached, not checkpointed: a lost block is recomputed from this same
-        # micro-batch, which reads the same input files and state version.
-        parts = (_partials(batch)
-                 .withColumn("sale_month", F.trunc("sale_date", "month"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                 .repartition("sale_month").persist())
-        # The months this batch touched: bounded by the calendar.
-        months = [r.sale_month for r in parts.select("sale_month").distinct().collect()]
-        if months:
-            # Append-only partials. A batch replayed after a failure writes the
-            # very same rows again (same files, same state version), so readers
-            # take distinct rows and the replay changes nothing.
-            parts.write.mode("append").partitionBy("sale_month").parquet(partials_dir)
-            paths = _existing(spark, [f"{partials_dir}/sale_month={m.isoformat()}"
-                                      for m in months])
-            touched = (spark.read.schema(PARTIALS_SCHEMA).option("basePath", partials_dir)
-                       .parquet(*paths).distinct())
-            totals = daily_totals(touched).withColumn("sale_month", F.trunc("sale_date", "month"))
-            (totals.repartition("sale_month").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("sale_month").parquet(totals_dir))
-        parts.unpersist()
+        load_days = _store_new_rows(counted_sales(batch), batch_id, rows_dir)
+        own = (_stored(spark, rows_dir, SCHEMAS["staging_transactions"], "load_day", load_days)
+               .where(F.col("batch_id") == batch_id))
+        partials = _partials(own).persist()
+        sale_days = [row["sale_date"] for row in partials.select("sale_date").distinct().collect()]
+        if sale_days:
+            _store(partials, partials_dir, "sale_date", batch_id)
+            touched = _stored(spark, partials_dir, PARTIALS_SCHEMA, "sale_date", sale_days)
+            # One row per touched day.
+            (daily_totals(touched.where(F.col("batch_id") <= batch_id)).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("sale_date").parquet(totals_dir))
+        partials.unpersist()
     return apply
 
 
 def live_daily_revenue(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                       watermark: str = "7 days", max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Running sales totals per invoice day, kept in ``sink_dir/daily``.
 
-    Each micro-batch of new distinct sale lines is reduced to per-(day,
-    invoice) partials tagged with the batch id and appended under their month.
-    The daily totals of every month the batch touched are then recomputed
-    from that month's partials (distinct rows, so a replayed batch counts
-    once) and only those month partitions of the totals are replaced. An
-    invoice spread over several batches counts once and a late line updates
-    its own day.
+    The new distinct sale lines of each micro-batch are stored, then reduced to
+    one partial row per day and invoice, in partitions by day and batch. The
+    totals of the days that the batch touched are computed again from their
+    partials and replaced. An invoice spread over several batches counts once,
+    a late line updates its own day, and a replayed batch replaces its own
+    partials.
     """
-    rows = counted_sales(deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger),
-                                      watermark))
-    writer = (rows.writeStream.foreachBatch(_upsert_batch(sink_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = (read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream
+              .foreachBatch(_upsert_batch(sink_dir)).option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
