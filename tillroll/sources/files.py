@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Text comes back as it was: blanks at its ends, quotes, backslashes, line
+# breaks, and empty strings apart from NULLs, which are written as \\N.
+CSV_FORMAT = {"header": True, "nullValue": "\\N", "escape": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     """Write ``df`` as headered CSV under ``path`` (a folder of part files).
 
@@ -14,8 +20,7 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     """
     if order_by:
         df = df.orderBy(*order_by)
-    (df.write.mode("overwrite").option("header", True)
-       .option("dateFormat", "yyyy-MM-dd").csv(path))
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
     return path
 
 
@@ -24,5 +29,5 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
 
     Malformed rows fail the read (FAILFAST) instead of becoming NULLs.
     """
-    return (spark.read.schema(schema).option("header", True)
-            .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd").csv(path))
+    return (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True)
+            .option("mode", "FAILFAST").csv(path))
