@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
-from tillroll.functions import VARIANT_STOP_WORDS
 from tillroll.operators import baskets as ops
 from tillroll.plans import baskets
 
@@ -100,27 +98,15 @@ def test_lift_hand_case(spark):
     assert abs(row.lift - 8 / 9) < 1e-12
 
 
-def _variant_py(ca, da, cb, db):
-    def prefix(code):
-        m = re.match(r"^([0-9]{4,5}|[A-Z0-9]+?)[A-Z]{1,2}$", code.upper())
-        return m.group(1) if m else code.upper()
-    if prefix(ca) == prefix(cb) and len(prefix(ca)) >= 4:
-        return True
-    wa = set(re.findall(r"\w+", da.upper())) - set(VARIANT_STOP_WORDS)
-    wb = set(re.findall(r"\w+", db.upper())) - set(VARIANT_STOP_WORDS)
-    return bool(wa) and wa == wb
-
-
 def test_classification_cases(spark):
-    cases = [("100", "RED MUG", "200", "BLUE MUG"), ("100", "RED", "200", "BLUE"),
-             ("84559A", "X", "84559B", "Y"), ("DCGSSBOY", "A", "DCGSSGIRL", "B"),
-             ("10000A", "pink café set", "20000", "Café Large"), ("POST", "P", "POSTA", "Q")]
+    variant, cross = "Variant", "Cross-Category"
+    cases = [("100", "RED MUG", "200", "BLUE MUG", variant), ("100", "RED", "200", "BLUE", cross),
+             ("84559A", "X", "84559B", "Y", variant), ("DCGSSBOY", "A", "DCGSSGIRL", "B", cross),
+             ("10000A", "pink café set", "20000", "Café Large", variant), ("POST", "P", "POSTA", "Q", cross)]
     df = spark.createDataFrame(cases, "stock_code_a string, description_a string, "
-                                      "stock_code_b string, description_b string")
-    got = [r.pair_type for r in ops.classify_pairs(df).collect()]
-    want = ["Variant" if _variant_py(*c) else "Cross-Category" for c in cases]
-    assert got == want
-    assert got[:2] == ["Variant", "Cross-Category"]
+                                      "stock_code_b string, description_b string, expected string")
+    for row in ops.classify_pairs(df).collect():
+        assert row.pair_type == row.expected, row
 
 
 def test_saved_lists(spark, sf001, scratch_dir):
