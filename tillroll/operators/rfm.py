@@ -172,16 +172,13 @@ def rfm_scores(metrics: DataFrame, accuracy: int | None = None) -> DataFrame:
     The three edge arrays are scalar subqueries projected once as a column
     that the scores then read.
     """
-    if accuracy is None:
-        # Exact monetary edges need a ranking pass over the customers; a
-        # reliable checkpoint of the per-customer table lets that pass and the
-        # scoring share one computation of it instead of re-reading the fact.
-        checkpoint_dir(metrics.sparkSession)
-        metrics = metrics.checkpoint()
-    edges = F.struct(quantile_edges(metrics, "recency", accuracy=accuracy,
-                                    few_distinct=True).alias("r"),
-                     quantile_edges(metrics, "frequency", accuracy=accuracy,
-                                    few_distinct=True).alias("f"),
+    # The edges and the scores read the per-customer table, which is stored once
+    # instead of being computed from the fact for each of them. Recency and
+    # frequency have few distinct values, so their edges are always exact.
+    checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint()
+    edges = F.struct(quantile_edges(metrics, "recency", few_distinct=True).alias("r"),
+                     quantile_edges(metrics, "frequency", few_distinct=True).alias("f"),
                      quantile_edges(metrics, "monetary", accuracy=accuracy).alias("m"))
     with_edges = metrics.withColumn("_edges", edges)
     scored = with_edges.select(
