@@ -21,13 +21,20 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "tillroll", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the defaults above plus ``conf``."""
+                  conf: dict[str, str] | None = None,
+                  checkpoint_folder: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the defaults above plus ``conf``.
+
+    ``checkpoint_folder`` is where jobs store intermediate tables; on a cluster
+    it must be on storage that the driver and all executors share.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
+    if checkpoint_folder:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
     return builder.getOrCreate()
 
 
