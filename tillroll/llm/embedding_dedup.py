@@ -112,10 +112,10 @@ def _tiled(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                 [*batch.columns, pa.array(best), pa.array(angle)], [*batch.schema.names, "pivot", "angle"])
 
     return vectors.select("id", "copies", "embedding").mapInArrow(
-        run, "id long, copies long, embedding array<double>, pivot long, angle double")
+        run, f"id long, copies long, embedding {dict(vectors.dtypes)['embedding']}, pivot long, angle double")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, pivots: int = 64) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold`` and group them.
 
     ``embeddings`` needs ``vec_id`` and ``embedding``; other columns are
@@ -129,11 +129,11 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, pivots
     compared once, however many there are.
     """
     checkpoint_dir(embeddings.sparkSession)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     usable = (F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
               & F.exists("embedding", lambda x: x != 0))
     # Adding 0.0 turns -0.0 into 0.0, so that equal vectors have equal digests.
-    plain = F.transform("embedding", lambda x: x + F.lit(0.0))
+    plain = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
     digest = F.when(usable, F.sha2(F.concat_ws(",", F.transform(plain, lambda x: x.cast("string"))), 256))
     named = rows.select("vec_id", "embedding", digest.alias("digest"))
     distinct = (named.where("digest IS NOT NULL").groupBy("digest")
@@ -141,7 +141,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, pivots
                      F.first("embedding").alias("embedding")).checkpoint())
     links = []
     for size in [row[0] for row in distinct.select(F.size("embedding")).distinct().collect()]:
-        links.append(_links(distinct.where(F.size("embedding") == size), threshold, pivots))
+        links.append(_links(distinct.where(F.size("embedding") == size), threshold))
     if not links:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
@@ -160,10 +160,12 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, pivots
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")) & F.col("vec_id").isNotNull()))
 
 
-def _links(vectors: DataFrame, threshold: float, pivots: int) -> DataFrame:
+def _links(vectors: DataFrame, threshold: float) -> DataFrame:
     """Link counts and group ties of distinct vectors of one length."""
+    # About as many pivots as tiles are needed, 1,024 at most.
+    pivots = min(-(-vectors.count() // TILE), 1024)
     chosen = vectors.orderBy(F.xxhash64("digest"), "digest").limit(pivots).select("embedding").collect()
-    points = np.array([row["embedding"] for row in chosen])
+    points = np.array([row["embedding"] for row in chosen], np.float64)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     placed = _tiled(vectors, points).checkpoint()
     sizes = placed.groupBy("pivot").agg(F.count("*").alias("n"), F.max("angle").alias("reach")).orderBy("pivot").collect()
