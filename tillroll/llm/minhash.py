@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm import textscan
 from tillroll.llm.components import connected_components
@@ -73,42 +74,48 @@ def signatures(keys: np.ndarray, rows: int, bin_bits: int, order: np.ndarray) ->
     return found
 
 
-def sketch(texts: DataFrame, how: Similarity) -> DataFrame:
-    """Sketch ``texts`` (``id``, ``text``).
+def sketch(texts: DataFrame, how: Similarity, sets: bool = True) -> DataFrame:
+    """Sketch the column ``text``.
 
-    Returns ``id``, ``n_shingles``, the set's identity ``set_a`` and ``set_b``
-    (null for an empty set) and ``bands``, one bucket key per band.
+    Returns the other columns and ``bands``, one bucket key per band; with
+    ``sets`` also ``n_shingles`` and the set's identity ``set_a`` and ``set_b``
+    (null for an empty set).
     """
+    kept = [field for field in texts.schema if field.name != "text"]
+    names = [field.name for field in kept] + ["bands"] + ["n_shingles", "set_a", "set_b"] * sets
+    made = T.StructType([*kept]).add("bands", T.ArrayType(T.LongType()))
+    if sets:
+        made = made.add("n_shingles", "long").add("set_a", "long").add("set_b", "long")
+
+    def identities(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        value = keys << np.uint64(textscan.ROW_BITS)
+        count = np.diff(bounds)
+        columns = [pa.array(count)]
+        for salt in (1, 2):
+            sums = np.zeros(len(keys) + 1, np.uint64)
+            np.cumsum(textscan.mix(value + np.uint64(salt)), out=sums[1:])
+            columns.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), mask=count == 0))
+        return columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = borrow_order(1 << how.bin_bits)
         for batch in batches:
             for piece in textscan.chunks(batch.column("text")):
                 rows = len(piece.offsets) - 1
                 keys = textscan.distinct_keys(*how.shingles(piece, how.shingle_size))
-                row = textscan.key_rows(keys)
-                bounds = np.searchsorted(row, np.arange(rows + 1))
-                value = keys << np.uint64(textscan.ROW_BITS)
-                identity = []
-                for salt in (1, 2):
-                    sums = np.zeros(len(keys) + 1, np.uint64)
-                    np.cumsum(textscan.mix(value + np.uint64(salt)), out=sums[1:])
-                    identity.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
                 signs = signatures(keys, rows, how.bin_bits, order)
                 signs = signs[:, :how.bands * how.band_size].reshape(rows, how.bands, how.band_size)
                 weights = textscan.mix(np.arange(1, how.band_size + 1, dtype=np.uint64))
                 buckets = textscan.mix((signs * weights).sum(axis=2, dtype=np.uint64)
                                        + np.arange(how.bands, dtype=np.uint64))
-                count = np.diff(bounds)
-                blank = count == 0
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(piece.first, rows), pa.array(count),
-                    pa.array(identity[0], mask=blank), pa.array(identity[1], mask=blank),
-                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * how.bands),
-                                             pa.array(buckets.ravel().view(np.int64)))],
-                    ["id", "n_shingles", "set_a", "set_b", "bands"])
+                listed = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * how.bands),
+                                                  pa.array(buckets.ravel().view(np.int64)))
+                found = [batch.column(field.name).slice(piece.first, rows) for field in kept] + [listed]
+                if sets:
+                    found += identities(keys, np.searchsorted(textscan.key_rows(keys), np.arange(rows + 1)))
+                yield pa.RecordBatch.from_arrays(found, names)
 
-    return texts.select("id", "text").mapInArrow(
-        run, "id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return texts.mapInArrow(run, made)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
@@ -147,8 +154,9 @@ def _linked_in_block(block: pa.Table, how: Similarity) -> pa.Table:
     order = np.argsort(term, kind="stable")
     row, term = row[order], term[order]
     both = np.zeros((len(ids), len(ids)), np.float32)
-    width = 4096
-    for low in range(0, int(term.max(initial=-1)) + 1, width):
+    terms = int(term.max(initial=-1)) + 1
+    width = min(terms, 4096)
+    for low in range(0, terms, max(width, 1)):
         part = slice(*np.searchsorted(term, [low, low + width]))
         held = np.zeros((len(ids), width), np.float32)
         held[row[part], term[part] - low] = 1

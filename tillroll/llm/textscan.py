@@ -39,6 +39,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix(mix(np.arange(1, 257, dtype=np.uint64) * _ODD) * _ODD)
 # A-Z count as a-z; every other byte keeps its own value, so UTF-8 sequences are untouched.
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] = _LOWER[97:123]
 
 
 class Chunk(NamedTuple):
@@ -129,13 +131,6 @@ class Hasher:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverses[start])
 
-    def windows(self, size: int) -> np.ndarray:
-        """Hashes of all ranges of ``size`` bytes."""
-        count = max(len(self._sums) - size, 0)
-        sums = self._sums[size:] - self._sums[:count]
-        sums *= self._inverses[:count]
-        return mix(sums)
-
 
 class _Powers:
     """Powers of the polynomial's base and of its inverse, kept between the chunks of a task."""
@@ -188,21 +183,28 @@ def word_shingles(piece: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def char_shingles(piece: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every ``size`` consecutive bytes of a row in lower case, with the rows.
+    """Hashes of every ``size`` consecutive bytes (eight at most) of a row in lower case, with the rows.
 
     A shorter row that is not empty has one shingle: all of it.
     """
-    lengths = np.diff(piece.offsets)
+    if not 1 <= size <= 8:
+        raise ValueError("a character shingle has one to eight bytes")
+    n, lengths = len(piece.data), np.diff(piece.offsets)
+    padded = np.zeros(n + 8, np.uint8)
+    padded[:n] = _LOWER[piece.data]
+    # The eight bytes from every place on, read as one number.
+    value = np.ndarray(n, np.uint64, padded, strides=(1,)).copy()
+    value &= np.uint64((1 << 8 * size) - 1)
+    opens = np.ones(n, dtype=bool)
+    filled = lengths > 0
+    first, end = piece.offsets[:-1][filled], piece.offsets[1:][filled]
+    for left in range(1, size):
+        opens[np.maximum(end - left, first)] = False
+    short = end - first < size
+    value[first[short]] &= (np.uint64(1) << (8 * (end - first)[short]).astype(np.uint64)) - np.uint64(1)
+    opens[first[short]] = True
     row = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
-    hasher = Hasher(piece.data)
-    if not len(row):
-        return row, hasher(piece.offsets[:0], piece.offsets[:0])
-    # Every place a full shingle starts at, then the short rows.
-    whole = row[:max(len(row) - size + 1, 0)] == row[size - 1:]
-    short = np.flatnonzero((lengths > 0) & (lengths < size))
-    return (np.concatenate([row[:len(whole)][whole], short]),
-            np.concatenate([hasher.windows(size)[whole],
-                            hasher(piece.offsets[short], piece.offsets[short + 1])]))
+    return row[opens], mix(mix(value[opens] + np.uint64(1)))
 
 
 def distinct_keys(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
