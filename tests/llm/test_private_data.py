@@ -69,6 +69,15 @@ def test_words_that_reveal_an_entity_are_added_and_masked(spark):
     assert all(clean[i] == texts[i] for i in range(5, len(texts)))
 
 
+def test_a_name_beside_an_address_in_one_or_two_documents_is_found(spark):
+    # Names and addresses made up for the test.
+    texts = ["Wendeline wl@example.org", "Oswaldine od@example.org", "Oswaldine, od@example.org"]
+    texts += [prose(i, 20) for i in range(200)]
+    terms = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"]
+             for r in private_spans(documents(spark, texts)).collect()}
+    assert [terms[i] for i in range(4)] == [["Wendeline"], ["Oswaldine"], ["Oswaldine"], []]
+
+
 def test_repeated_ids_keep_their_own_spans(spark):
     texts = ["x@example.org", "nothing", "nothing", None]
     rows = private_spans(documents(spark, texts, [7, 7, 7, None])).collect()

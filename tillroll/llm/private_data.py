@@ -39,12 +39,14 @@ _WORD = r"(?<!\p{L})\p{L}{4,}+"
 class Disclosure:
     """How words near an entity are judged.
 
-    ``reach`` code points on both sides are its context. A word needs
-    ``min_documents`` documents in which it stands near the entity.
+    ``reach`` code points on both sides are its context. The share of a word's
+    documents that hold the entity is estimated as if ``prior`` more documents
+    had the word, and the entity as often as the whole corpus has it. So a word
+    seen once counts, but for less than one seen many times.
     """
 
     reach: int = 64
-    min_documents: int = 3
+    prior: float = 3.0
     generalise_from: float = 0.6
     remove_from: float = 0.9
 
@@ -125,18 +127,17 @@ def disclosing_terms(near: DataFrame, documents: DataFrame, rule: Disclosure) ->
 
     ``near`` has a row (``copy``, ``entity``, ``term``) for each word near an
     entity; ``documents`` the ``text`` of the whole corpus. Returns ``entity``,
-    ``term`` and ``disclosure``. Rarely joined pairs are dropped before the
-    corpus counts are joined, and counts are combined before each shuffle.
+    ``term`` and ``disclosure``. Counts are combined before each shuffle.
     """
-    pairs = (near.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-             .where(F.col("n_both") >= rule.min_documents))
+    pairs = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     entities = near.select("copy", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
     terms = (documents.select(F.explode(words).alias("term")).where(F.length("term") >= 4)
              .groupBy("term").agg(F.count("*").alias("n_term")))
     total = documents.agg(F.count("*").alias("n")).first()["n"]
-    information = F.log(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    mutual = F.log(F.col("n_both") * float(max(total, 1)) / (F.col("n_entity") * F.col("n_term")))
+    common = F.col("n_entity") / float(max(total, 1))
+    given_word = (F.col("n_both") + rule.prior * common) / (F.col("n_term") + rule.prior)
+    information, mutual = -F.log(common), F.log(given_word / common)
     return (pairs.join(entities, "entity").join(terms, "term")
             .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure"))
             .where(F.col("disclosure") >= rule.generalise_from))
