@@ -78,6 +78,14 @@ def test_a_name_beside_an_address_in_one_or_two_documents_is_found(spark):
     assert [terms[i] for i in range(4)] == [["Wendeline"], ["Oswaldine"], ["Oswaldine"], []]
 
 
+def test_copies_of_a_text_do_not_hide_its_disclosing_words(spark):
+    # A name and an address made up for the test; one of four texts is copied 200 times.
+    texts = [f"Wendeline wl@example.org {i}" for i in [0] * 200 + [1, 2, 3]] + [f"number {i}" for i in range(3000)]
+    spans = {r.doc_id: [s.value for s in r.spans if s.kind == "term"]
+             for r in private_spans(documents(spark, texts)).collect()}
+    assert all(spans[i] == (["remove"] if i < 203 else []) for i in range(len(texts)))
+
+
 def test_repeated_ids_keep_their_own_spans(spark):
     texts = ["x@example.org", "nothing", "nothing", None]
     rows = private_spans(documents(spark, texts, [7, 7, 7, None])).collect()

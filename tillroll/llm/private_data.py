@@ -127,10 +127,13 @@ def disclosing_terms(near: DataFrame, documents: DataFrame, rule: Disclosure) ->
 
     ``near`` has a row (``copy``, ``entity``, ``term``) for each word near an
     entity; ``documents`` the ``text`` of the whole corpus. Returns ``entity``,
-    ``term`` and ``disclosure``. Counts are combined before each shuffle.
+    ``term`` and ``disclosure``. All counts are of rows, so copies of a text count
+    as often as they occur. Counts are combined before each shuffle.
     """
-    pairs = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    entities = near.select("copy", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    copies = documents.groupBy(F.xxhash64("text").alias("copy")).agg(F.count("*").alias("n"))
+    pairs = near.distinct().join(copies, "copy").groupBy("entity", "term").agg(F.sum("n").alias("n_both"))
+    entities = (near.select("copy", "entity").distinct().join(copies, "copy")
+                .groupBy("entity").agg(F.sum("n").alias("n_entity")))
     words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
     terms = (documents.select(F.explode(words).alias("term")).where(F.length("term") >= 4)
              .groupBy("term").agg(F.count("*").alias("n_term")))
