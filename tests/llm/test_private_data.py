@@ -86,6 +86,17 @@ def test_copies_of_a_text_do_not_hide_its_disclosing_words(spark):
     assert all(spans[i] == (["remove"] if i < 203 else []) for i in range(len(texts)))
 
 
+def test_disclosing_words_are_masked_wherever_they_stand_in_the_document(spark):
+    # A name and an address made up for the test, far apart.
+    texts = [f"wl@example.org {'𝒳 12 ' * 60}Wendeline{' 34, é' * 60} WENDELINE {i}" for i in range(5)]
+    texts += [prose(i, 20) for i in range(100)]
+    frame = documents(spark, texts)
+    terms = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"]
+             for r in private_spans(frame).collect()}
+    assert all(terms[i] == (["Wendeline", "WENDELINE"] if i < 5 else []) for i in range(len(texts)))
+    assert not any("wendeline" in r.text.lower() for r in sanitised(frame).collect())
+
+
 def test_repeated_ids_keep_their_own_spans(spark):
     texts = ["x@example.org", "nothing", "nothing", None]
     rows = private_spans(documents(spark, texts, [7, 7, 7, None])).collect()

@@ -1,9 +1,9 @@
 """Finding and removing personal data, and the words that give it away.
 
 Emails, network addresses, card and phone numbers are found by their form. A
-word that keeps appearing beside the same address or number reveals it even
-after that is masked, so co-occurrence over the whole corpus decides which
-nearby words go too: a word ``t`` discloses an entity ``e`` by
+word that keeps appearing in the documents of one address or number reveals it
+even after that is masked, so co-occurrence over the whole corpus decides which
+other words of those documents go too: a word ``t`` discloses an entity ``e`` by
 ``PMI(e, t) / IC(e)``, the share of the entity's information that knowing the
 word gives away. Words above one threshold are generalised, above a second one
 removed. Everything is built from SQL functions.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import checkpoint_dir
@@ -32,21 +32,22 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9][0-9 -]*+"
 _LOOSE_JOINT = r"[ -](?![0-9])|(?<![0-9])[ -]"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_WORD = r"(?<!\p{L})\p{L}{4,}+"
+# Where a run of letters begins or ends.
+_BORDER = r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})"
+WORD_LETTERS = 4
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """How words near an entity are judged.
+    """How words in the documents of an entity are judged.
 
-    ``reach`` code points on both sides are its context. The share of a word's
-    documents that hold the entity is estimated as if ``prior`` more documents
-    had the word, and the entity as often as the whole corpus has it. So a word
-    seen once counts, but for less than one seen many times.
+    The share of a word's documents that hold the entity is taken at the lower
+    end of its 95 % confidence interval (Wilson), ``deviations`` standard
+    deviations down. So a word seen once counts, but for less than one seen many
+    times, and words that met the entity by chance rarely pass.
     """
 
-    reach: int = 64
-    prior: float = 3.0
+    deviations: float = 1.96
     generalise_from: float = 0.6
     remove_from: float = 0.9
 
@@ -111,39 +112,52 @@ def base_spans(text: Column) -> Column:
                                  tagged(cards, "card"), tagged(phones, "phone")))
 
 
-def _context_words(text: Column, span: Column, reach: int) -> Column:
-    """Whole words of four letters or more near a span, outside it: array of (start, end, term)."""
-    low = F.greatest(span["start"] - reach, F.lit(0))
-    high = F.least(span["end"] + reach, F.length(text))
-    words = F.transform(_matches(F.substring(text, low + 1, high - low), _WORD), lambda word: F.struct(
-        (word["start"] + low).alias("start"), (word["end"] + low).alias("end"), F.lower(word["found"]).alias("term")))
-    return F.filter(words, lambda word: ((word["start"] > low) | (low == 0))
-                    & ((word["end"] < high) | (high == F.length(text)))
-                    & ((word["end"] <= span["start"]) | (word["start"] >= span["end"])))
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in lower case, without short ones."""
+    words = F.filter(F.split(text, r"\P{L}+"), lambda word: F.length(word) >= WORD_LETTERS)
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame, rule: Disclosure) -> DataFrame:
-    """Entities and words that disclose them.
+def _word_places(texts: DataFrame) -> DataFrame:
+    """Every word of ``texts`` (``copy``, ``text``) that is not short: ``copy``, ``start``, ``end``, ``term``."""
+    pieces = texts.select("copy", F.posexplode(F.split("text", _BORDER)).alias("place", "piece"))
+    before = Window.partitionBy("copy").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (pieces.withColumn("end", F.sum(F.length("piece")).over(before).cast("int"))
+            .where((F.length("piece") >= WORD_LETTERS) & F.col("piece").rlike(r"^\p{L}"))
+            .select("copy", (F.col("end") - F.length("piece")).alias("start"), "end", F.lower("piece").alias("term")))
 
-    ``near`` has a row (``copy``, ``entity``, ``term``) for each word near an
-    entity; ``documents`` the ``text`` of the whole corpus. Returns ``entity``,
-    ``term`` and ``disclosure``. All counts are of rows, so copies of a text count
-    as often as they occur. Counts are combined before each shuffle.
+
+def disclosing_terms(held: DataFrame, documents: DataFrame, rule: Disclosure) -> DataFrame:
+    """Words that disclose an entity of their text.
+
+    ``held`` has the distinct texts with entities: ``copy``, ``text``, ``base``
+    and ``n``, the rows that have the text; ``documents`` the ``text`` of the
+    whole corpus. Returns ``copy``, ``term`` and ``disclosure``, the largest of
+    the text's entities. All counts are of rows, so copies of a text count as
+    often as they occur.
     """
-    copies = documents.groupBy(F.xxhash64("text").alias("copy")).agg(F.count("*").alias("n"))
-    pairs = near.distinct().join(copies, "copy").groupBy("entity", "term").agg(F.sum("n").alias("n_both"))
-    entities = (near.select("copy", "entity").distinct().join(copies, "copy")
-                .groupBy("entity").agg(F.sum("n").alias("n_entity")))
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    terms = (documents.select(F.explode(words).alias("term")).where(F.length("term") >= 4)
+    entity = F.transform("base", lambda span: F.concat_ws(":", span["kind"], span["value"]))
+    named = held.select("copy", "n", F.explode(F.array_distinct(entity)).alias("entity"))
+    # Entities that lie in the same texts have the same counts and are judged as one.
+    sets = named.groupBy("entity").agg(F.sum("n").alias("n_entity"),
+                                       F.sum(F.xxhash64("copy").cast("decimal(38,0)")).alias("who"))
+    groups = named.join(sets, "entity").select("copy", "n", "who", "n_entity").distinct()
+    near = groups.join(held.select("copy", F.explode(_terms(F.col("text"))).alias("term")), "copy")
+    pairs = near.groupBy("who", "n_entity", "term").agg(F.sum("n").alias("n_both"))
+    terms = (documents.select(F.explode(_terms(F.col("text"))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = documents.agg(F.count("*").alias("n")).first()["n"]
+    total = documents.count()
     common = F.col("n_entity") / float(max(total, 1))
-    given_word = (F.col("n_both") + rule.prior * common) / (F.col("n_term") + rule.prior)
+    both, other, square = F.col("n_both"), F.col("n_term") - F.col("n_both"), rule.deviations ** 2
+    spread = rule.deviations * F.sqrt(both * other / F.col("n_term") + square / 4)
+    given_word = (both + square / 2 - spread) / (F.col("n_term") + square)
     information, mutual = -F.log(common), F.log(given_word / common)
-    return (pairs.join(entities, "entity").join(terms, "term")
-            .select("entity", "term", F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure"))
-            .where(F.col("disclosure") >= rule.generalise_from))
+    judged = (pairs.join(terms, "term")
+              .select("who", "n_entity", "term",
+                      F.when(information > 0, mutual / information).otherwise(0.0).alias("disclosure"))
+              .where(F.col("disclosure") >= rule.generalise_from))
+    return near.join(judged, ["who", "n_entity", "term"]).groupBy("copy", "term").agg(
+        F.max("disclosure").alias("disclosure"))
 
 
 def private_spans(documents: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -153,32 +167,25 @@ def private_spans(documents: DataFrame, rule: Disclosure = Disclosure()) -> Data
     which tells rows apart that repeat a ``doc_id``), ``base`` and ``spans``,
     arrays of (``start``, ``rank``, ``end``, ``kind``, ``value``) in order of
     start and kind. ``spans`` holds ``base`` and spans of kind ``term``, whose
-    value is ``generalise`` or ``remove``. A null or empty text has empty
-    arrays. Other columns are ignored.
+    value is ``generalise`` or ``remove``: every place of a disclosing word in
+    the text, outside ``base``. A null or empty text has empty arrays. Other
+    columns are ignored.
     """
     checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("doc_id", F.xxhash64("text").alias("copy"), "text", base_spans(F.col("text")).alias("base"))
-    near = F.transform("base", lambda span: F.struct(
-        F.concat_ws(":", span["kind"], span["value"]).alias("entity"),
-        _context_words(F.col("text"), span, rule.reach).alias("words")))
-    found = found.select("doc_id", "copy", "base",
-                         F.when(F.size("base") > 0, near).alias("near")).checkpoint()
-    words = (found.select("doc_id", "copy", "base", F.explode("near").alias("near"))
-             .select("doc_id", "copy", "base", "near.entity", F.explode("near.words").alias("word")))
-    judged = disclosing_terms(words.select("copy", "entity", "word.term"), texts, rule)
-    covered = F.exists("base", lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start")))
-    terms = (words.where(~covered).withColumn("term", F.col("word.term")).join(judged, ["entity", "term"])
-             .groupBy("doc_id", "copy", F.col("word.start").alias("start"), F.col("word.end").alias("end"))
-             .agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("doc_id", "copy").agg(F.collect_list(F.struct(
+    found = found.withColumn("text", F.when(F.size("base") > 0, F.col("text"))).checkpoint()
+    held = (found.where("text IS NOT NULL").groupBy("copy")
+            .agg(F.first("text").alias("text"), F.first("base").alias("base"), F.count("*").alias("n")).checkpoint())
+    value = F.when(F.col("disclosure") >= rule.remove_from, "remove").otherwise("generalise")
+    terms = (_word_places(held).join(disclosing_terms(held, texts, rule), ["copy", "term"])
+             .groupBy(F.col("copy").alias("term_copy")).agg(F.collect_list(F.struct(
                  "start", F.lit(KINDS.index("term")).alias("rank"), "end", F.lit("term").alias("kind"),
-                 F.when(F.col("disclosure") >= rule.remove_from, "remove").otherwise("generalise").alias("value")))
-                 .alias("terms"))
-             .withColumnsRenamed({"doc_id": "term_doc", "copy": "term_copy"}))
-    joined = found.join(terms, F.col("doc_id").eqNullSafe(F.col("term_doc"))
-                        & (F.col("copy") == F.col("term_copy")), "left")
-    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "terms")))
+                 value.alias("value"))).alias("terms")))
+    joined = found.join(terms, F.col("copy") == F.col("term_copy"), "left")
+    outside = F.filter("terms", lambda term: ~F.exists("base", lambda span: (
+        span["start"] < term["end"]) & (span["end"] > term["start"])))
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside)))
     return joined.select("doc_id", "copy", "base", spans.alias("spans"))
 
 
