@@ -40,3 +40,10 @@ def test_samples_are_drawn_without_replacement_at_the_stated_rates():
     assert abs(total / 4000 - 1) < 0.03
     again = sampled(["other", "then"], np.array([9, 5], np.uint64), vocabulary, 2)
     assert [way["ids"].tolist() for way in again[1]] == [way["ids"].tolist() for way in drawn[5]]
+
+
+def test_very_unlikely_segmentations_are_found_too():
+    vocabulary = Vocabulary(sentencepiece.SentencePieceProcessor(model_proto=read_model()))
+    ways, = sampled(["a"], np.zeros(1, np.uint64), vocabulary, 2)
+    assert len({tuple(way["ids"]) for way in ways}) == 2
+    assert min(way["log_probability"] for way in ways) < math.log(1e-6)

@@ -174,21 +174,26 @@ def distinct_paths(draws: list[Path], chance: np.ndarray, ends: np.ndarray, seed
     """
     base = np.uint64(seed)
 
-    def branches(path: Path, start: int, most: float, used: float, turn: int) -> np.ndarray:
-        """Perturbed values of the ways to leave ``path`` at each step from ``start`` on."""
+    def branches(path: Path, start: int, most: float, barred: tuple[int, ...], turn: int) -> np.ndarray:
+        """Perturbed values of the ways to leave ``path`` at each step from ``start`` on.
+
+        Pieces of the sizes ``barred`` are used up at the first of these steps.
+        """
         values = np.full(len(path.at), -np.inf)
-        left = 1 - path.chance[start:].astype(np.float64)
-        if len(left):
-            left[0] -= used
+        # Summed from the other pieces: next to a chance of almost 1 a difference would lose them.
+        others = chance[path.at[start:].astype(np.int64)].astype(np.float64)
+        others[np.arange(len(others)), path.size[start:].astype(np.int64) - 1] = 0
+        if barred:
+            others[0, np.array(barred) - 1] = 0
         steps = np.arange(start, len(path.at), dtype=np.uint64)
         with np.errstate(divide="ignore", invalid="ignore"):
-            mass = path.before[start:-1] + np.log(np.where(left > 1e-6, left, 0))
+            mass = path.before[start:-1] + np.log(others.sum(axis=1))
         values[start:] = np.where(np.isfinite(mass), _bounded(mass, most, base + steps * np.uint64(64) + np.uint64(turn + 1)), -np.inf)
         return values
 
     top = float(-np.log(-np.log(uniform(np.array([base])))[0]))
     found, gone = [draws[0]], [{}]
-    values = [branches(draws[0], 0, top, 0.0, 0)]
+    values = [branches(draws[0], 0, top, (), 0)]
     while len(found) <= k:
         best = max(range(len(found)), key=lambda i: values[i].max(initial=-np.inf))
         step = int(values[best].argmax()) if len(values[best]) else 0
@@ -216,7 +221,7 @@ def distinct_paths(draws: list[Path], chance: np.ndarray, ends: np.ndarray, seed
         values[best][step] = -np.inf
         found.append(path)
         gone.append({step: barred})
-        values.append(branches(path, step, limit, float(chance[int(path.at[step]), np.array(barred) - 1].sum()), turn))
+        values.append(branches(path, step, limit, barred, turn))
     with np.errstate(over="ignore"):
         return [(path, float(-np.expm1(-np.exp(path.log_chance - limit)))) for path in found]
 
