@@ -64,8 +64,8 @@ def _fact(spark, basket_lists):
     return fact, prods
 
 
-@pytest.mark.parametrize("split_above", [1, 500])
-def test_pairs_equal_brute_force(spark, split_above):
+@pytest.mark.parametrize("min_lines", [0, 3])
+def test_pairs_equal_brute_force(spark, min_lines):
     import random
     rng = random.Random(7)
     catalogue = [(f"{10000 + i}", f"ITEM {i}") for i in range(25)]
@@ -73,8 +73,8 @@ def test_pairs_equal_brute_force(spark, split_above):
     lists.append(catalogue)  # one large basket holding every item
     fact, prods = _fact(spark, lists)
     n, items, pairs = _brute_force(lists, 3)
-    bdf, items_df = ops.id_baskets(fact, prods), ops.item_dictionary(prods)
-    got = ops.pair_counts(bdf, items_df, 3, split_above=split_above, split_partitions=4)
+    bdf, items_df = ops.id_baskets(fact, prods, min_lines=min_lines), ops.item_dictionary(prods)
+    got = ops.pair_counts(bdf, items_df, 3)
     want = [(a[0], a[1], b[0], b[1], c) for (a, b), c in pairs.items()]
     assert_same_rows(rows_of_spark(got), want)
     sup = {(r.stock_code, r.description): r.baskets

@@ -7,25 +7,22 @@ every support.
 
 Plan shape:
 
-0. Items are cleaned and numbered once, over the catalogue; counting works
-   on integer item ids (in item order), and labels are joined back only to
-   the final, small results.
+0. An item's id is a hash of its code and description, checked for collisions
+   when labels are looked up. Labels are joined back only to final results.
 1. Lines -> baskets: one shuffle by invoice. ``collect_set`` deduplicates on
    the map side, and a basket can hold at most one entry per catalogue item.
 2. Item support: explode baskets and count per item (partially aggregated
    before the shuffle, so a popular item is not a hot key).
-3. Pair counts: an item below ``min_count`` baskets cannot be in a pair at or
-   above it, so rare items are pruned first (exact). Each pruned basket emits
-   its pairs through a position explode: the basket is fanned out to one row
-   per item holding the items after it. Baskets larger than ``split_above``
-   items have those rows repartitioned across tasks before the pairs are
-   emitted, so one bulk order does not land its pairs in a single task. Pair
-   counts are combined map-side before the final shuffle by pair.
+3. Pair counts: an item on fewer than ``min_count`` lines cannot be in a
+   frequent pair, so it never enters the arrays from which pairs are made.
+   Each basket emits its pairs where it lies, one item after the other, and
+   they are counted map-side before the one shuffle by pair. Even a basket
+   with the whole catalogue is a stream of pairs, never a list of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import VARIANT_STOP_WORDS, stock_code_prefix, strip_blanks, word_tokens
@@ -36,27 +33,25 @@ def item_struct() -> Column:
 
 
 def catalogue_items(products: DataFrame) -> DataFrame:
-    """Each product's item (stripped code and description) and an item id.
+    """Each product's item (stripped code and description) and the item's id.
 
     Item identity depends only on the product, so the clean-up runs over the
-    catalogue, not over sales lines. Ids number the distinct items in
-    (stock_code, description) order, so ordering ids orders items; the window
-    runs over the catalogue, a dimension-sized table.
+    catalogue, not over sales lines.
     """
     clean = products.select(
         "product_key",
         strip_blanks("stock_code").alias("stock_code"),
         strip_blanks(F.coalesce(F.col("description"), F.lit("UNKNOWN"))).alias("description"))
-    ids = (clean.select("stock_code", "description").distinct()
-           .withColumn("item_id", F.row_number().over(
-               Window.orderBy("stock_code", "description")).cast("int")))
-    return clean.join(ids, ["stock_code", "description"]).select(
-        "product_key", "item_id", "stock_code", "description")
+    return clean.withColumn("item_id", F.xxhash64("stock_code", "description"))
 
 
 def item_dictionary(products: DataFrame) -> DataFrame:
-    """item_id -> (stock_code, description), one row per item."""
-    return catalogue_items(products).select("item_id", "stock_code", "description").distinct()
+    """item_id -> (stock_code, description), one row per item; fails if two items share an id."""
+    items = catalogue_items(products).groupBy("item_id").agg(
+        F.min(item_struct()).alias("item"), F.max(item_struct()).alias("last"))
+    same = F.when(F.col("item") == F.col("last"), F.col("item")).otherwise(
+        F.raise_error(F.lit("two items have the same id")).cast("struct<stock_code: string, description: string>"))
+    return items.select("item_id", same.alias("item")).select("item_id", "item.stock_code", "item.description")
 
 
 def basket_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -75,14 +70,25 @@ def baskets(fact: DataFrame, products: DataFrame, min_items: int = 2) -> DataFra
             .filter(F.col("n_items") >= min_items))
 
 
-def id_baskets(fact: DataFrame, products: DataFrame, min_items: int = 2) -> DataFrame:
-    """Multi-item baskets as sorted arrays of integer item ids (for counting)."""
+def id_baskets(fact: DataFrame, products: DataFrame, min_items: int = 2, min_lines: int = 0) -> DataFrame:
+    """Multi-item baskets as arrays of item ids (for counting).
+
+    ``items`` are all items of the basket; ``common_items`` those on at least
+    ``min_lines`` sales lines, which are all that can be in that many baskets.
+    """
     lines = (fact.filter(~F.col("is_return") & F.col("invoice").isNotNull())
-                 .select("invoice", "product_key")
-                 .join(catalogue_items(products).select("product_key", "item_id"), "product_key"))
-    per_invoice = (lines.groupBy("invoice")
-                   .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
-    return (per_invoice.select("invoice", "items", F.size("items").cast("int").alias("n_items"))
+                 .select("invoice", "product_key"))
+    items = catalogue_items(products).select("product_key", "item_id")
+    if min_lines > 1:
+        sold = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("lines"))
+        counts = items.join(sold, "product_key").groupBy("item_id").agg(F.sum("lines").alias("lines"))
+        items = items.join(counts, "item_id").select("product_key", "item_id", "lines")
+    else:
+        items = items.withColumn("lines", F.lit(min_lines))
+    common = F.when(F.col("lines") >= min_lines, F.col("item_id"))
+    per_invoice = (lines.join(items, "product_key").groupBy("invoice")
+                   .agg(F.collect_set("item_id").alias("items"), F.sort_array(F.collect_set(common)).alias("common_items")))
+    return (per_invoice.select("invoice", "items", "common_items", F.size("items").cast("int").alias("n_items"))
             .filter(F.col("n_items") >= min_items))
 
 
@@ -99,55 +105,34 @@ def item_support(basket_df: DataFrame, items: DataFrame) -> DataFrame:
                     (F.col("baskets").cast("double") / n.cast("double")).alias("support")))
 
 
-def _emit_pairs(rows: DataFrame) -> DataFrame:
-    """Rows (pos, a, items) -> one row per pair (a, later item b)."""
-    later = F.slice(F.col("items"), F.col("pos") + 2, F.size("items") - F.col("pos") - 1)
-    return rows.select(F.col("a"), F.explode(later).alias("b"))
-
-
 def item_counts(basket_df: DataFrame) -> DataFrame:
     """(item_id, baskets): multi-item baskets containing each item id."""
     return (basket_df.select(F.explode("items").alias("item_id"))
             .groupBy("item_id").agg(F.count(F.lit(1)).alias("baskets")))
 
 
-def pair_id_counts(basket_df: DataFrame, min_count: int = 10, split_above: int = 500,
-                   split_partitions: int | None = None,
-                   counts: DataFrame | None = None) -> DataFrame:
-    """(a, b, co_occurrence_count) over item ids, a < b, for pairs in >= min_count.
-
-    ``counts`` (from ``item_counts``) is reused when the caller has it.
-    """
-    counts = item_counts(basket_df) if counts is None else counts
-    frequent = (counts.filter(F.col("baskets") >= min_count)
-                .select(F.col("item_id").alias("item")))
-    pruned = (basket_df.select("invoice", F.explode("items").alias("item"))
-              .join(frequent, "item", "left_semi")
-              .groupBy("invoice").agg(F.array_sort(F.collect_list("item")).alias("items"))
-              .filter(F.size("items") >= 2))
-    fanned = pruned.select("invoice", "items", F.posexplode("items").alias("pos", "a"))
-    small = fanned.filter(F.size("items") <= split_above)
-    large = fanned.filter(F.size("items") > split_above)
-    large = (large.repartition(split_partitions, "invoice", "pos") if split_partitions
-             else large.repartition("invoice", "pos"))
-    pairs = _emit_pairs(small).unionByName(_emit_pairs(large))
+def pair_id_counts(basket_df: DataFrame, min_count: int = 10) -> DataFrame:
+    """(a, b, co_occurrence_count) over item ids, a < b, for pairs in >= min_count baskets."""
+    later = F.slice("common_items", F.col("place") + 2, F.size("common_items"))
+    pairs = (basket_df.select("common_items", F.posexplode("common_items").alias("place", "a"))
+             .select("a", F.explode(later).alias("b")))
     return (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("co_occurrence_count"))
             .filter(F.col("co_occurrence_count") >= min_count))
 
 
 def _labelled(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    a = items.select(F.col("item_id").alias("a"), F.col("stock_code").alias("stock_code_a"),
-                     F.col("description").alias("description_a"))
-    b = items.select(F.col("item_id").alias("b"), F.col("stock_code").alias("stock_code_b"),
-                     F.col("description").alias("description_b"))
-    return pairs.join(a, "a").join(b, "b")
+    """Add both items' columns as ``<name>_a`` and ``<name>_b``; side a has the smaller code, then description."""
+    columns = [c for c in items.columns if c != "item_id"]
+    sides = [items.select(F.col("item_id").alias(side), F.struct(*columns).alias(f"item_{side}")) for side in "ab"]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").withColumns({
+        "first": F.least("item_a", "item_b"), "second": F.greatest("item_a", "item_b")})
+    return both.select("co_occurrence_count", *[F.col(f"{whole}.{c}").alias(f"{c}_{side}")
+                                                for whole, side in (("first", "a"), ("second", "b")) for c in columns])
 
 
-def pair_counts(basket_df: DataFrame, items: DataFrame, min_count: int = 10,
-                split_above: int = 500, split_partitions: int | None = None) -> DataFrame:
+def pair_counts(basket_df: DataFrame, items: DataFrame, min_count: int = 10) -> DataFrame:
     """Baskets containing each unordered item pair, for pairs in >= min_count."""
-    counted = pair_id_counts(basket_df, min_count, split_above, split_partitions)
-    return _labelled(counted, items).select(
+    return _labelled(pair_id_counts(basket_df, min_count), items).select(
         "stock_code_a", "description_a", "stock_code_b", "description_b", "co_occurrence_count")
 
 
@@ -175,17 +160,11 @@ def classify_pairs(pairs: DataFrame, stop_words=VARIANT_STOP_WORDS) -> DataFrame
         "pair_type", F.when(variant, F.lit("Variant")).otherwise(F.lit("Cross-Category")))
 
 
-def pair_lift(basket_df: DataFrame, items: DataFrame, min_count: int = 10, **kw) -> DataFrame:
+def pair_lift(basket_df: DataFrame, items: DataFrame, min_count: int = 10) -> DataFrame:
     """Frequent pairs with supports, lift and type, labelled 'code - description'."""
     n = basket_count(basket_df).cast("double")
-    support = item_counts(basket_df)
-    counted = pair_id_counts(basket_df, min_count, counts=support, **kw)
-    with_support = (counted
-                    .join(support.select(F.col("item_id").alias("a"),
-                                         F.col("baskets").alias("baskets_a")), "a")
-                    .join(support.select(F.col("item_id").alias("b"),
-                                         F.col("baskets").alias("baskets_b")), "b"))
-    pairs = classify_pairs(_labelled(with_support, items))
+    supported = items.join(item_counts(basket_df), "item_id").select("item_id", "stock_code", "description", "baskets")
+    pairs = classify_pairs(_labelled(pair_id_counts(basket_df, min_count), supported))
     supports = pairs.select(
         label("stock_code_a", "description_a").alias("product_a"),
         label("stock_code_b", "description_b").alias("product_b"),

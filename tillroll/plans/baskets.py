@@ -20,10 +20,10 @@ PAIR_FILE_SCHEMA = (
 )
 
 
-def _baskets(spark, warehouse) -> tuple[DataFrame, DataFrame]:
+def _baskets(spark, warehouse, min_count: int = 0) -> tuple[DataFrame, DataFrame]:
     """(multi-item baskets of item ids, item dictionary)."""
     fact, products = tables(spark, warehouse, "fact_sales", "dim_product")
-    return ops.id_baskets(fact, products), ops.item_dictionary(products)
+    return ops.id_baskets(fact, products, min_lines=min_count), ops.item_dictionary(products)
 
 
 def basket_contents(spark: SparkSession, warehouse: str | None) -> DataFrame:
@@ -36,28 +36,28 @@ def item_support(spark: SparkSession, warehouse: str | None) -> DataFrame:
 
 
 def pair_counts(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    return ops.pair_counts(*_baskets(spark, warehouse), min_count)
+    return ops.pair_counts(*_baskets(spark, warehouse, min_count), min_count)
 
 
 def classify_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    pairs = ops.classify_pairs(ops.pair_counts(*_baskets(spark, warehouse), min_count))
+    pairs = ops.classify_pairs(ops.pair_counts(*_baskets(spark, warehouse, min_count), min_count))
     return pairs.select(ops.label("stock_code_a", "description_a").alias("product_a"),
                         ops.label("stock_code_b", "description_b").alias("product_b"),
                         "co_occurrence_count", "pair_type")
 
 
 def pair_confidence(spark: SparkSession, warehouse: str | None, min_count: int = 10) -> DataFrame:
-    return ops.pair_confidence(ops.pair_lift(*_baskets(spark, warehouse), min_count))
+    return ops.pair_confidence(ops.pair_lift(*_baskets(spark, warehouse, min_count), min_count))
 
 
 def variant_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10,
                   n: int | None = None) -> DataFrame:
-    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse), min_count), "Variant", n)
+    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse, min_count), min_count), "Variant", n)
 
 
 def cross_category_pairs(spark: SparkSession, warehouse: str | None, min_count: int = 10,
                          n: int | None = None) -> DataFrame:
-    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse), min_count),
+    return ops.ranked_pairs(ops.pair_lift(*_baskets(spark, warehouse, min_count), min_count),
                             "Cross-Category", n)
 
 
@@ -80,7 +80,7 @@ def market_basket_pairs(spark: SparkSession, warehouse: str | None, min_count: i
     checkpoint_dir(spark)
     # Baskets feed N, the item supports and the pair counts: built once and
     # written as a reliable checkpoint rather than rebuilt from the fact.
-    basket_df, items = _baskets(spark, warehouse)
+    basket_df, items = _baskets(spark, warehouse, min_count)
     basket_df = basket_df.checkpoint()
     target = output_dir or mart_location(spark, "market_basket")
     n_baskets = basket_df.count()
