@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as ops
+from tillroll.operators.recommendations import recommend_products
 from tillroll.plans._common import tables
 from tillroll.session import checkpoint_dir
 from tillroll.sources import mart_location, read_csv, write_csv
@@ -95,6 +96,11 @@ def market_basket_pairs(spark: SparkSession, warehouse: str | None, min_count: i
                     PAIR_FILE_SCHEMA)
 
 
+def product_recommendations(spark: SparkSession, warehouse: str | None, n: int = 10, min_count: int = 10) -> DataFrame:
+    """For each customer the best products not yet bought, by what others buy together."""
+    return recommend_products(*tables(spark, warehouse, "fact_sales", "dim_product"), n, min_count)
+
+
 _ITEMS = """
   SELECT DISTINCT f.invoice,
          regexp_replace(p.stock_code, '^\\s+|\\s+$', '', 'g') AS stock_code,
@@ -196,3 +202,30 @@ VARIANT_PAIRS_SQL = ("SELECT * FROM (" + MARKET_BASKET_PAIRS_SQL + ") WHERE pair
                      "ORDER BY lift DESC, product_a, product_b")
 CROSS_CATEGORY_PAIRS_SQL = ("SELECT * FROM (" + MARKET_BASKET_PAIRS_SQL + ") WHERE pair_type = "
                             "'Cross-Category' ORDER BY lift DESC, product_a, product_b")
+
+
+def _recommendations_sql(n: int = 10, min_count: int = 10) -> str:
+    return """
+WITH m AS (""" + _MULTI + """),
+s AS (SELECT stock_code, description, count(*) AS c FROM m GROUP BY ALL),
+p AS (""" + _pairs_sql(min_count) + """),
+rules AS (
+  SELECT stock_code_a AS code, description_a AS text, stock_code_b AS stock_code, description_b AS description,
+         co_occurrence_count AS n FROM p
+  UNION ALL SELECT stock_code_b, description_b, stock_code_a, description_a, co_occurrence_count FROM p),
+bought AS (
+  SELECT DISTINCT f.customer_key, regexp_replace(p.stock_code, '^\\s+|\\s+$', '', 'g') AS code,
+         regexp_replace(coalesce(p.description, 'UNKNOWN'), '^\\s+|\\s+$', '', 'g') AS text
+  FROM fact_sales f JOIN dim_product p USING (product_key) WHERE NOT f.is_return AND f.customer_key IS NOT NULL),
+scored AS (
+  SELECT b.customer_key, r.stock_code, r.description, max(r.n / s.c) AS score
+  FROM bought b JOIN rules r USING (code, text) JOIN s ON s.stock_code = b.code AND s.description = b.text
+  WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.customer_key = b.customer_key AND o.code = r.stock_code)
+  GROUP BY ALL),
+placed AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, stock_code, description) AS INTEGER)
+         AS position FROM scored)
+SELECT customer_key, position, stock_code, description, score FROM placed WHERE position <= """ + str(n)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = _recommendations_sql()
