@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import rfm as ops
+from tillroll.operators.churn import predict_churn
 from tillroll.plans._common import tables
 from tillroll.sources import load_mart
 
@@ -56,6 +57,11 @@ def rfm_scores_approx(spark: SparkSession, warehouse: str | None,
         "customer_key", "r_score", "f_score", "m_score", "rfm_score")
 
 
+def churn_prediction(spark: SparkSession, warehouse: str | None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Each customer's probability of not buying again within 90 days, and what happened."""
+    return predict_churn(*tables(spark, warehouse, "fact_sales", "dim_customer", "dim_date"), as_of=as_of)
+
+
 def rfm_segment_counts(spark: SparkSession, warehouse: str | None) -> DataFrame:
     return ops.rfm_segment_counts(_segments(spark, warehouse))
 
