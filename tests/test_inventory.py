@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -105,3 +106,23 @@ def test_periodic_review_rules(spark, sf0001):
     assert out.filter("stock_on_hand < 0").count() == 0
     pairs = out.groupBy("product_key", "store_key").count().select("count").distinct().collect()
     assert len(pairs) == 1  # every pair spans the same week axis
+
+
+def test_one_bulk_order_leaves_stock_flat(spark):
+    rows = ops.periodic_review_inventory(_weekly(spark, [
+        (1, 1, 0, 4), (1, 1, 2, 6), (1, 1, 5, 2), (2, 1, 3, 500)])).collect()
+    assert {r.stock_on_hand for r in rows if r.product_key == 2} == {0}
+    assert [r.target_stock for r in rows if r.product_key == 1] == [18] * 4
+
+
+@pytest.mark.parametrize("job", [inventory.dense_panel, inventory.reorder_policy, inventory.safety_stock,
+                                 inventory.periodic_review_inventory])
+def test_no_shuffle_by_week(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(" in plan
+    assert not re.search(r"hashpartitioning\(week_", plan)

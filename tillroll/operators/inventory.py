@@ -10,7 +10,7 @@ batch.
 Plan shape: weekly net units are aggregated per (product, store, week) with
 map-side combining, one shuffle by (product, store) computes each pair's
 total through a window and keeps the pairs with positive totals, the week
-axis (distinct weeks of the kept pairs, bounded by the calendar) is numbered,
+axis (distinct weeks of the kept pairs, bounded by the calendar) is one array,
 and each pair's history is gathered into one row (at most one entry per
 axis week). Dense rows are produced only at the end, by exploding arrays.
 """
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import (
@@ -75,28 +75,24 @@ def combo_counts(weekly: DataFrame) -> DataFrame:
                       F.count_if(F.col("t") <= 0).alias("excluded_pairs"))
 
 
-def week_axis(kept: DataFrame) -> DataFrame:
-    """Distinct weeks of the kept pairs, numbered from 1, with the axis length.
+def week_axis(kept: DataFrame) -> Column:
+    """The kept pairs' distinct weeks in order, as one array that the calendar bounds.
 
-    The axis holds one row per calendar week at most, so the two windows
-    below run over a small table.
+    It is a scalar subquery, so rows find their weeks in place and nothing is
+    joined or shuffled by week.
     """
-    weeks = kept.select("week_start").distinct()
-    return weeks.select("week_start",
-                        F.row_number().over(Window.orderBy("week_start")).alias("week_index"),
-                        F.count(F.lit(1)).over(Window.partitionBy()).alias("n_weeks"))
+    return kept.select(F.sort_array(F.collect_set("week_start"))).scalar()
 
 
-def pair_histories(weekly: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pair histories, week axis): one row per kept pair with its sparse weeks."""
+def pair_histories(weekly: DataFrame) -> DataFrame:
+    """One row per kept pair with its sparse weeks (numbered from 1) and the axis ``weeks``."""
     kept = kept_weekly(weekly)
-    axis = week_axis(kept)
-    hist = (kept.join(axis, "week_start")
-            .groupBy(*PAIR)
-            .agg(F.array_sort(F.collect_list(F.struct("week_index", "net_units"))).alias("h"),
-                 F.first("n_weeks").alias("n_weeks")))
-    return hist.select(*PAIR, "n_weeks", F.col("h.week_index").alias("idx"),
-                       F.col("h.net_units").alias("units")), axis
+    hist = (kept.groupBy(*PAIR)
+            .agg(F.array_sort(F.collect_list(F.struct("week_start", "net_units"))).alias("h"))
+            .withColumn("weeks", week_axis(kept)))
+    place = F.transform("h.week_start", lambda week: F.array_position(F.col("weeks"), week).cast("int"))
+    return hist.select(*PAIR, "weeks", F.size("weeks").alias("n_weeks"), place.alias("idx"),
+                       F.col("h.net_units").alias("units"))
 
 
 def simulate_stock(units: np.ndarray, cover=(6, 2, 4)) -> dict:
@@ -152,40 +148,36 @@ def _simulation_udf(cover):
     return simulate
 
 
-def simulated_pairs(weekly: DataFrame, cover=(6, 2, 4)) -> tuple[DataFrame, DataFrame]:
-    """(one row per kept pair with policy, dense arrays and statistics, axis)."""
-    hist, axis = pair_histories(weekly)
-    sim = hist.select(*PAIR, _simulation_udf(cover)("idx", "units", "n_weeks").alias("r"))
-    return sim.select(*PAIR, "r.*"), axis
+def simulated_pairs(weekly: DataFrame, cover=(6, 2, 4)) -> DataFrame:
+    """One row per kept pair with policy, dense arrays, statistics and the axis."""
+    sim = pair_histories(weekly).select(*PAIR, "weeks", _simulation_udf(cover)("idx", "units", "n_weeks").alias("r"))
+    return sim.select(*PAIR, "weeks", "r.*")
+
+
+def _by_week(pairs: DataFrame, columns: list[str], *arrays: str) -> DataFrame:
+    """One row per pair and week, with the week's entry of ``weeks`` and the other arrays."""
+    rows = pairs.select(*PAIR, *columns, F.posexplode(F.arrays_zip("weeks", *arrays)).alias("pos", "z"))
+    return rows.select(*PAIR, *columns, F.col("z.weeks").alias("week_start"),
+                       (F.col("pos") + 1).cast("int").alias("week_index"), *[f"z.{name}" for name in arrays])
 
 
-def _explode(sim: DataFrame, axis: DataFrame) -> DataFrame:
-    rows = sim.select(*PAIR, "mean_units", "reorder_point",
-                      F.posexplode(F.arrays_zip("units", "stock")).alias("pos", "z"))
-    return (rows.select(*PAIR, (F.col("pos") + 1).cast("int").alias("week_index"),
-                        F.col("z.units").alias("net_units"),
-                        F.col("z.stock").alias("stock_on_hand"), "reorder_point", "mean_units")
-            .join(axis.select("week_index", "week_start"), "week_index"))
+def _explode(sim: DataFrame) -> DataFrame:
+    return _by_week(sim, ["mean_units", "reorder_point"], "units", "stock").withColumnsRenamed(
+        {"units": "net_units", "stock": "stock_on_hand"})
 
 
 def dense_panel(weekly: DataFrame) -> DataFrame:
     """Every kept pair x every axis week, net units zero-filled."""
-    hist, axis = pair_histories(weekly)
     # The week -> units map is built once per pair, then looked up per week.
-    with_map = hist.select(*PAIR, "n_weeks",
-                           F.map_from_arrays("idx", "units").alias("by_week"))
-    units = F.transform(
-        F.sequence(F.lit(1), F.col("n_weeks").cast("int")),
-        lambda i: F.coalesce(F.element_at(F.col("by_week"), i), F.lit(0).cast("bigint")))
-    rows = with_map.select(*PAIR, F.posexplode(units).alias("pos", "net_units"))
-    return (rows.select(*PAIR, (F.col("pos") + 1).cast("int").alias("week_index"), "net_units")
-            .join(axis.select("week_index", "week_start"), "week_index")
-            .select(*PAIR, "week_start", "week_index", "net_units"))
+    with_map = pair_histories(weekly).select(*PAIR, "weeks", "n_weeks", F.map_from_arrays("idx", "units").alias("by_week"))
+    units = F.transform(F.sequence(F.lit(1), F.col("n_weeks")),
+                        lambda i: F.coalesce(F.element_at(F.col("by_week"), i), F.lit(0).cast("bigint")))
+    return _by_week(with_map.withColumn("net_units", units), [], "net_units")
 
 
 def reorder_policy(weekly: DataFrame, cover=(6, 2, 4)) -> DataFrame:
     """Mean weekly units over the axis and the rounded policy per kept pair."""
-    hist, _ = pair_histories(weekly)
+    hist = pair_histories(weekly)
     mean = (F.aggregate("units", F.lit(0).cast("bigint"), lambda a, x: a + x).cast("double")
             / F.col("n_weeks"))
     out = hist.select(*PAIR, mean.alias("mean_units"))
@@ -197,24 +189,23 @@ def reorder_policy(weekly: DataFrame, cover=(6, 2, 4)) -> DataFrame:
 
 def inventory_positions(weekly: DataFrame, cover=(6, 2, 4)) -> DataFrame:
     """Weekly stock on hand and reorder point for every kept pair and axis week."""
-    sim, axis = simulated_pairs(weekly, cover)
-    return _explode(sim, axis).select(*PAIR, F.col("week_start").alias("date_key"),
+    return _explode(simulated_pairs(weekly, cover)).select(*PAIR, F.col("week_start").alias("date_key"),
                                       "stock_on_hand", "reorder_point")
 
 
 def inventory_timeline(weekly: DataFrame, product_key: int, store_key: int,
                        cover=(6, 2, 4)) -> DataFrame:
     """One pair's weeks: demand, stock, reorder point and mean demand."""
-    sim, axis = simulated_pairs(weekly, cover)
+    sim = simulated_pairs(weekly, cover)
     one = sim.filter((F.col("product_key") == product_key) & (F.col("store_key") == store_key))
-    return _explode(one, axis).select("week_start", "net_units", "stock_on_hand",
+    return _explode(one).select("week_start", "net_units", "stock_on_hand",
                                       "reorder_point", "mean_units")
 
 
 def safety_stock(weekly: DataFrame, z: float = 1.65, lead_weeks: int = 2,
                  cover=(6, 2, 4)) -> DataFrame:
     """Volatility-based safety stock and the share of weeks short of demand."""
-    sim, _ = simulated_pairs(weekly, cover)
+    sim = simulated_pairs(weekly, cover)
     return sim.select(*PAIR, "demand_stddev",
                       (F.lit(z) * F.col("demand_stddev") * F.lit(float(np.sqrt(lead_weeks))))
                       .alias("safety_stock"), "stockout_share")
@@ -234,12 +225,13 @@ def simulate_periodic_review(units: np.ndarray, target_weeks: float = 6.0,
     The target is the mean weekly units times ``target_weeks``, rounded half to
     even. Week 1 opens at the target; each later week stock drops by that
     week's net units (floored at 0), and on review weeks (1, 1 + cycle, ...)
-    it is raised back to the target if below it. Between reviews nothing is
-    ordered, so a pair whose only sale is one bulk week holds a flat,
-    near-zero target.
+    it is raised back to the target if below it. A pair whose whole history is
+    one week's order says nothing about usual demand: the order is left out of
+    the mean, so the pair holds no stock, in that week neither.
     """
     n_pairs, n_weeks = units.shape
-    target = np.rint(units.sum(axis=1) / n_weeks * target_weeks).astype(np.int64)
+    usual = np.where((units != 0).sum(axis=1) > 1, units.sum(axis=1), 0)
+    target = np.rint(usual / n_weeks * target_weeks).astype(np.int64)
     stock = np.empty((n_pairs, n_weeks), dtype=np.int64)
     s = target.copy()
     stock[:, 0] = s
@@ -279,18 +271,11 @@ def periodic_review_inventory(weekly: DataFrame, products: int = 300, stores: in
     chosen = (weekly.join(F.broadcast(top_keys(weekly, "product_key", products)), "product_key",
                           "left_semi")
               .join(F.broadcast(top_keys(weekly, "store_key", stores)), "store_key", "left_semi"))
-    hist, axis = pair_histories(chosen)
-    sim = hist.select(*PAIR, _periodic_udf(target_weeks, cycle)("idx", "units", "n_weeks")
-                      .alias("r")).select(*PAIR, "r.*")
-    rows = sim.select(*PAIR, "target_stock",
-                      F.posexplode(F.arrays_zip("units", "stock")).alias("pos", "z"))
-    return (rows.select(*PAIR, (F.col("pos") + 1).cast("int").alias("week_index"),
-                        F.col("z.units").alias("net_units"),
-                        F.col("z.stock").alias("stock_on_hand"), "target_stock",
-                        ((F.col("pos") % cycle) == 0).alias("review_week"))
-            .join(axis.select("week_index", "week_start"), "week_index")
-            .select(*PAIR, "week_start", "week_index", "net_units", "stock_on_hand",
-                    "target_stock", "review_week"))
+    sim = pair_histories(chosen).select(*PAIR, "weeks", _periodic_udf(target_weeks, cycle)("idx", "units", "n_weeks")
+                                        .alias("r")).select(*PAIR, "weeks", "r.*")
+    return _by_week(sim, ["target_stock"], "units", "stock").select(
+        *PAIR, "week_start", "week_index", F.col("units").alias("net_units"), F.col("stock").alias("stock_on_hand"),
+        "target_stock", ((F.col("week_index") - 1) % cycle == 0).alias("review_week"))
 
 
 ship_by_value(__name__)
