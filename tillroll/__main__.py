@@ -16,9 +16,9 @@ import inspect
 import logging
 import sys
 
-from tillroll.plans import baskets, cohorts, forecast, inventory, returns, rfm, trends, warehouse
+from tillroll.plans import baskets, cohorts, forecast, inventory, refresh, returns, rfm, trends, warehouse
 
-MODULES = (rfm, cohorts, trends, baskets, forecast, inventory, warehouse, returns)
+MODULES = (rfm, cohorts, trends, baskets, forecast, inventory, warehouse, returns, refresh)
 
 
 def jobs() -> dict:

@@ -26,14 +26,15 @@ HOLT_WINTERS = "Holt-Winters"
 TREND_ONLY = "Double Exp (Trend-only)"
 
 
-def top_products_by_quantity(fact: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
-    """The n products with the most net units (returns netted in)."""
+def top_products_by_quantity(fact: DataFrame, products: DataFrame, n: int = 20,
+                             ties: str = "product_key") -> DataFrame:
+    """The n products with the most net units (returns netted in); ties go to the smaller ``ties`` column."""
     totals = (fact.groupBy("product_key")
               .agg(F.sum("quantity").cast("bigint").alias("total_quantity")))
     return (totals.join(products.select("product_key", "stock_code", "description"),
                         "product_key")
             .select("product_key", "stock_code", "description", "total_quantity")
-            .orderBy(F.desc("total_quantity"), "product_key").limit(n))
+            .orderBy(F.desc("total_quantity"), ties).limit(n))
 
 
 def weekly_demand(fact: DataFrame, dates: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -19,9 +19,9 @@ BACKTEST_FILE_SCHEMA = (
 )
 
 
-def _series(spark, warehouse, n=20) -> tuple[DataFrame, DataFrame]:
+def _series(spark, warehouse, n=20, ties="product_key") -> tuple[DataFrame, DataFrame]:
     fact, products, dates = tables(spark, warehouse, "fact_sales", "dim_product", "dim_date")
-    top = ops.top_products_by_quantity(fact, products, n)
+    top = ops.top_products_by_quantity(fact, products, n, ties)
     return ops.fill_weekly_gaps(ops.weekly_demand(fact, dates, top)), products
 
 
@@ -54,14 +54,15 @@ def damped_trend_forecast(spark: SparkSession, warehouse: str | None, n: int = 2
 
 
 def demand_forecast(spark: SparkSession, warehouse: str | None, n: int = 20, horizon: int = 8,
-                    output_dir: str | None = None, mart_dir: str | None = None) -> DataFrame:
+                    output_dir: str | None = None, mart_dir: str | None = None,
+                    ties: str = "product_key") -> DataFrame:
     """Forecast the top products, save actuals and forecasts, load ``fact_forecast``.
 
     The stacked rows go to a headered CSV (``output_dir``, default
     ``forecast_file`` under the session warehouse), are read back with the
     declared schema (a missing file fails the read) and loaded into the mart.
     """
-    series, products = _series(spark, warehouse, n)
+    series, products = _series(spark, warehouse, n, ties)
     forecasts = ops.forecast_series(series, horizon=horizon)
     stacked = ops.forecast_table(series, forecasts, products)
     path = output_dir or mart_location(spark, "forecast_file")
