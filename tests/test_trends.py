@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, rows_of_spark
+from tests.helpers import assert_matches_sql, duck, rows_of_duck, rows_of_spark
 from tillroll.operators import trends as ops
 from tillroll.plans import trends
 
@@ -68,3 +68,32 @@ def test_unknown_country_counts_in_total_only(spark):
     stores = spark.createDataFrame([(1, "X")], "store_key long, country string")
     out = ops.top_countries(ops.sales_lines(fact, stores=stores)).collect()
     assert [(r.country, r.revenue_share_pct) for r in out] == [("X", 60.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_outlier_days_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(trends.revenue_outlier_days(spark, path), path, trends.REVENUE_OUTLIER_DAYS_SQL)
+
+
+def test_outlier_days_hand_case(spark):
+    """Revenue 10, 12, 11, 500 and, after a gap of 40 days, 10: the median is 11, the spread 1."""
+    sales = [(1, 0, 10), (1, 1, 12), (1, 2, 5), (1, 2, 6), (1, 3, 500), (1, 43, 10), (2, 0, 1), (2, 5, 900)]
+    fact = spark.createDataFrame([(p, dt.date(2023, 1, 1) + dt.timedelta(d), q, False) for p, d, q in sales],
+                                 "product_key long, date_key date, quantity int, is_return boolean")
+    rows = ops.revenue_outlier_days(fact.withColumn("unit_price", F.lit(1).cast("decimal(12,2)"))).orderBy("product_key", "date_key")
+    got = [(float(r.trailing_revenue), float(r.typical_revenue), float(r.spread), r.is_outlier) for r in rows.collect()]
+    assert got == [(10, 11, 1, False), (22, 11, 1, False), (33, 11, 1, False), (533, 11, 1, True), (10, 11, 1, False),
+                   (1, 450.5, 449.5, False), (901, 450.5, 449.5, False)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cube_matches_sql_with_close_customer_counts(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    keys = ("month_start", "country", "base_code")
+    want = {row[:3]: row[3:] for row in rows_of_duck(duck(path), trends.REVENUE_CUBE_SQL)}
+    got = {row[:3]: row[3:] for row in rows_of_spark(trends.revenue_cube(spark, path).select(*keys, "revenue", "units", "customers"))}
+    assert got.keys() == want.keys()
+    for key, (revenue, units, customers) in got.items():
+        assert abs(revenue - want[key][0]) < 0.005 and units == want[key][1]
+        assert abs(customers - want[key][2]) <= max(1, 0.05 * want[key][2])

@@ -11,12 +11,14 @@ quarters, never over lines.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
     month_name, month_start, pct_change, product_label, quarter_start, round_half_even,
-    safe_ratio,
+    safe_ratio, stock_code_prefix,
 )
 
 
@@ -203,3 +205,57 @@ def returns_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
             .select("product_key", "stock_code", "description", "sold_units", "returned_units",
                     "return_lines",
                     safe_ratio(F.col("returned_units"), F.col("sold_units")).alias("return_rate")))
+
+
+def revenue_cube(fact: DataFrame, products: DataFrame, stores: DataFrame, precision: int = 14) -> DataFrame:
+    """Revenue, units and buying customers by month, country and base product, with every subtotal.
+
+    In subtotals the columns summed over are NULL; unknown countries and
+    products are 'Unspecified' and 'UNKNOWN'. Customers are counted with
+    mergeable sketches, which are built once per group of lines and united for
+    every higher level, so the fact is read once and no customer is counted
+    twice. At ``precision`` 14 their relative standard error is 0.8 %; small
+    counts are exact.
+    """
+    base = fact.where(~F.col("is_return")).groupBy(
+        F.trunc("date_key", "month").alias("month_start"), "store_key", "product_key").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"), F.sum("quantity").alias("units"),
+        F.hll_sketch_agg("customer_key", precision).alias("buyers"))
+    codes = products.select("product_key", stock_code_prefix("stock_code").alias("base_code"))
+    named = (base.join(codes, "product_key", "left").join(stores.select("store_key", "country"), "store_key", "left")
+             .fillna({"base_code": "UNKNOWN", "country": "Unspecified"}))
+    return named.cube("month_start", "country", "base_code").agg(
+        F.sum("revenue").cast("decimal(33,2)").alias("revenue"), F.sum("units").cast("bigint").alias("units"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("customers"))
+
+
+def _middle(ordered: Column, decimals: str) -> Column:
+    """Median of a sorted array of decimals, exact also between two values."""
+    size = F.size(ordered)
+    low, high = (F.element_at(ordered, F.floor((size + more) / 2).cast("int")) for more in (1, 2))
+    return ((low + high) * F.lit(Decimal("0.5"))).cast(decimals)
+
+
+def revenue_outlier_days(fact: DataFrame, k: int = 5, days: int = 28) -> DataFrame:
+    """Each product's daily revenue, its trailing sum, and whether the day is far from usual.
+
+    A day is an outlier if it lies more than ``k`` times the median absolute
+    deviation from the product's median day. ``trailing_revenue`` covers the day
+    and the calendar days before it, ``days`` in all; days without sales add
+    nothing. Medians are taken over one array per product, which the calendar
+    bounds; a product's lines are summed by day before they are gathered.
+    """
+    daily = fact.where(~F.col("is_return")).groupBy("product_key", "date_key").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(33,2)").alias("revenue"))
+    trailing = (Window.partitionBy("product_key").orderBy(F.unix_date("date_key")).rangeBetween(1 - days, 0))
+    summed = daily.withColumn("trailing_revenue", F.sum("revenue").over(trailing).cast("decimal(33,2)"))
+    products = (summed.groupBy("product_key").agg(
+                    F.collect_list(F.struct("date_key", "revenue", "trailing_revenue")).alias("days"))
+                .withColumn("typical_revenue", _middle(F.array_sort("days.revenue"), "decimal(34,3)"))
+                .withColumn("spread", _middle(F.array_sort(F.transform(
+                    "days.revenue", lambda revenue: F.abs(revenue - F.col("typical_revenue")))), "decimal(35,4)")))
+    away = F.abs(F.col("revenue") - F.col("typical_revenue"))
+    return (products.select("product_key", "typical_revenue", "spread", F.explode("days").alias("day"))
+            .select("product_key", "day.*", "typical_revenue", "spread")
+            .select("product_key", "date_key", "revenue", "trailing_revenue", "typical_revenue", "spread",
+                    (away > F.col("spread") * F.lit(Decimal(k))).alias("is_outlier")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import trends as ops
 from tillroll.plans._common import tables
+from tillroll.plans.baskets import STOCK_CODE_PREFIX_SQL
 from tillroll.sources import export_report, load_mart, mart_location
 
 FACT_SALES_MONTHLY_SCHEMA = (
@@ -74,6 +75,16 @@ def business_kpis(spark: SparkSession, warehouse: str | None) -> DataFrame:
     return ops.business_kpis(_lines(spark, warehouse, dates=True, products=True, stores=True))
 
 
+def revenue_cube(spark: SparkSession, warehouse: str | None) -> DataFrame:
+    """Revenue, units and customers by month, country and base product, with every subtotal."""
+    return ops.revenue_cube(*tables(spark, warehouse, "fact_sales", "dim_product", "dim_store"))
+
+
+def revenue_outlier_days(spark: SparkSession, warehouse: str | None, k: int = 5) -> DataFrame:
+    """Days on which a product's revenue is far from usual, such as bulk orders."""
+    return ops.revenue_outlier_days(*tables(spark, warehouse, "fact_sales"), k)
+
+
 def sales_trend_mart(spark: SparkSession, warehouse: str | None,
                      mart_dir: str | None = None) -> DataFrame:
     """Full refresh of ``fact_sales_monthly`` and ``fact_sales_seasonality``.
@@ -242,3 +253,28 @@ SELECT f.product_key, p.stock_code, p.description,
 FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
 GROUP BY ALL
 """
+
+REVENUE_CUBE_SQL = """
+SELECT date_trunc('month', f.date_key)::DATE AS month_start, coalesce(s.country, 'Unspecified') AS country,
+       coalesce(p.prefix, 'UNKNOWN') AS base_code, sum(f.quantity * f.unit_price) AS revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units, count(DISTINCT f.customer_key) AS customers
+FROM fact_sales f LEFT JOIN (""" + STOCK_CODE_PREFIX_SQL + """) p USING (product_key) LEFT JOIN dim_store s USING (store_key)
+WHERE NOT f.is_return
+GROUP BY CUBE (month_start, coalesce(s.country, 'Unspecified'), coalesce(p.prefix, 'UNKNOWN'))
+"""
+
+REVENUE_OUTLIER_DAYS_SQL = """
+WITH daily AS (
+  SELECT product_key, date_key, sum(quantity * unit_price) AS revenue FROM fact_sales WHERE NOT is_return GROUP BY ALL),
+middle AS (SELECT product_key, list_sort(list(revenue)) AS r, count(*) AS n FROM daily GROUP BY ALL),
+typical AS (
+  SELECT product_key, CAST((r[(n + 1) // 2] + r[(n + 2) // 2]) * 0.5 AS DECIMAL(34,3)) AS typical_revenue FROM middle),
+away AS (SELECT d.*, typical_revenue, abs(revenue - typical_revenue) AS off FROM daily d JOIN typical USING (product_key)),
+spreads AS (
+  SELECT product_key, CAST((r[(n + 1) // 2] + r[(n + 2) // 2]) * 0.5 AS DECIMAL(35,4)) AS spread
+  FROM (SELECT product_key, list_sort(list(off)) AS r, count(*) AS n FROM away GROUP BY ALL))
+SELECT product_key, date_key, revenue,
+       sum(revenue) OVER (PARTITION BY product_key ORDER BY date_key RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW)
+         AS trailing_revenue, typical_revenue, spread, off > 5 * spread AS is_outlier
+FROM away JOIN spreads USING (product_key)
+"""
