@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from tests.llm.cases import ODD_TEXTS, documents, prose
+from tillroll.llm.joins import hash_limit
 from tillroll.llm.quality import GOOD, POOR, SILENT, quality_model, quality_scores, rule_accuracies
 from tillroll.llm.toxicity import toxicity_model, toxicity_scores
 
@@ -23,8 +24,8 @@ def toxic_text(seed: int, insults: list[str]) -> str:
 
 def test_toxicity_ranks_unseen_texts_and_misspellings(spark):
     texts = [toxic_text(i, INSULTS) if i % 3 == 0 else prose(i, 60) for i in range(300)]
-    labelled = documents(spark, texts).selectExpr("doc_id", "text", "IF(doc_id % 3 = 0, 1, 0) AS toxic")
-    model = toxicity_model(labelled)
+    labelled = documents(spark, texts)
+    model = toxicity_model(labelled, labelled.selectExpr("doc_id", "IF(doc_id % 3 = 0, 1, 0) AS toxic"))
     fresh = [toxic_text(1000 + i, ["zorgwummp", "quiblefrot"]) for i in range(30)] + [prose(2000 + i, 60) for i in range(30)]
     rows = {r.doc_id: r.score for r in toxicity_scores(documents(spark, [*fresh, *ODD_TEXTS]), model).collect()}
     assert len(rows) == 60 + len(ODD_TEXTS) and all(0 <= score <= 1 for score in rows.values())
@@ -32,6 +33,22 @@ def test_toxicity_ranks_unseen_texts_and_misspellings(spark):
     assert toxicity_scores(documents(spark, fresh).limit(0), model).count() == 0
 
 
+def test_without_labelled_texts_all_score_alike(spark):
+    frame = documents(spark, ["a", "b", None])
+    labels = spark.createDataFrame([(7, 1), (8, 0), (9, None), (None, 1)], "doc_id long, toxic int")
+    for known, share in ((labels, 0.5), (labels.limit(0), 0.0)):
+        rows = toxicity_scores(frame, toxicity_model(frame, known)).collect()
+        assert len(rows) == 3 and all(abs(r.score - share) < 1e-3 for r in rows if r.doc_id < 2)
+    assert toxicity_scores(frame.limit(0), toxicity_model(frame.limit(0), labels)).count() == 0
+
+
+def test_sample_limits_hold_at_every_size():
+    draw = np.random.default_rng(3).integers(-(1 << 63), 1 << 63, 200_000, dtype=np.int64)
+    for total in (1, 100, 5000, 200_000):
+        chosen = (draw[:total] <= hash_limit(2000, total)).sum()
+        assert chosen == total if total <= 2000 else abs(chosen - 2000) < 200
+
+
 def test_rule_accuracies_recover_the_hidden_class():
     draw = np.random.default_rng(1)
     hidden = draw.random(20_000) < 0.2

@@ -18,3 +18,9 @@ def having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
     return rows.join(known, column, "left_semi")
+
+
+def hash_limit(wanted: int, total: int) -> int:
+    """The signed 64-bit hash up to which about ``wanted`` of ``total`` evenly hashed values lie; all if there are fewer."""
+    share = min(wanted / max(total, 1), 1.0)
+    return min(int((2 * share - 1) * 2.0 ** 63), (1 << 63) - 1)

@@ -26,7 +26,9 @@ from tillroll.llm import textscan
 from tillroll.llm.components import connected_components
 from tillroll.llm.joins import having
 
+# Most texts in each half of a block, and texts of blocks that are compared many at a time.
 BLOCK = 256
+SMALL = 8
 
 
 @dataclass(frozen=True)
@@ -174,6 +176,63 @@ def _linked_in_block(block: pa.Table, how: Similarity) -> pa.Table:
     return pa.table({"a": ids[group[tied]], "b": ids[tied]})
 
 
+def _linked_in_small_blocks(texts: pa.Array, ids: np.ndarray, block: np.ndarray, how: Similarity) -> pa.RecordBatch:
+    """Compare the texts of many small blocks at once; rows of a block lie together.
+
+    Texts that share a shingle are neighbours once all shingles are sorted by
+    block and hash, so as many shifts as a block has rows count all pairs.
+    """
+    keys = textscan.distinct_keys(*how.shingles(textscan.chunk(texts), how.shingle_size))
+    row = textscan.key_rows(keys)
+    size = np.bincount(row, minlength=len(ids))
+    place = np.arange(len(ids)) - np.searchsorted(block, block)
+    order = np.lexsort((row, keys & np.uint64((1 << textscan.HASH_BITS) - 1), block[row]))
+    row, value = row[order], (keys & np.uint64((1 << textscan.HASH_BITS) - 1))[order]
+    both = np.zeros(len(ids) * SMALL, np.int64)
+    for shift in range(1, SMALL):
+        same = (value[shift:] == value[:-shift]) & (block[row[shift:]] == block[row[:-shift]])
+        both += np.bincount(row[:-shift][same] * SMALL + place[row[shift:][same]], minlength=len(both))
+    pair = np.flatnonzero(both)
+    left, shared = pair // SMALL, both[pair]
+    right = left - place[left] + pair % SMALL
+    similar = 100 * shared >= how.percent * (size[left] + size[right] - shared)
+    return pa.RecordBatch.from_arrays([pa.array(ids[left[similar]]), pa.array(ids[right[similar]])], ["a", "b"])
+
+
+def linked_in_blocks(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.RecordBatch]:
+    """Compare the texts of every block (``bucket``, ``i``, ``j``) of a sorted partition."""
+    def links(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sizes = np.diff(np.append(starts, len(rows)))
+        for start, size in zip(starts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
+            yield from _linked_in_block(rows.slice(start, size), how).to_batches()
+        small = np.repeat(sizes <= SMALL, sizes)
+        block = np.repeat(np.arange(len(starts)), sizes)[small]
+        rows = rows.filter(pa.array(small)).combine_chunks()
+        texts, ids = rows.column("text").combine_chunks(), rows.column("id").to_numpy()
+        first = 0
+        while first < len(ids):
+            # Whole blocks of about a chunk's bytes, and always one at least.
+            _, last = next(textscan.slices([texts.slice(first)]))
+            last = max(int(np.searchsorted(block, block[min(first + last, len(ids) - 1)])) if first + last < len(ids) else len(ids),
+                       int(np.searchsorted(block, block[first], side="right")))
+            yield _linked_in_small_blocks(texts.slice(first, last - first), ids[first:last], block[first:last], how)
+            first = last
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        rows = pa.Table.from_batches(held)
+        keys = [rows.column(name).to_numpy() for name in ("bucket", "i", "j")]
+        starts = np.flatnonzero(np.concatenate([[True], np.any([key[1:] != key[:-1] for key in keys], axis=0)])) if len(rows) else []
+        if len(starts) > 1:
+            # The last block may go on in the next batch.
+            yield from links(rows.slice(0, starts[-1]), starts[:-1])
+            held = rows.slice(starts[-1]).to_batches()
+    rows = pa.Table.from_batches(held) if held else None
+    if rows:
+        yield from links(rows, np.zeros(1, np.int64))
+
+
 def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Components of similar texts.
 
@@ -206,8 +265,9 @@ def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -
              .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("bucket", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    late = (tiles.join(texts.select("id", "text"), "id").groupBy("bucket", "i", "j")
-            .applyInArrow(lambda block: _linked_in_block(block, how), "a long, b long"))
+    late = (tiles.join(texts.select("id", "text"), "id").select("bucket", "i", "j", "id", "text")
+            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "id")
+            .mapInArrow(lambda batches: linked_in_blocks(batches, how), "a long, b long"))
     tied = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
     components = connected_components(late.unionByName(tied))
     texts.unpersist()

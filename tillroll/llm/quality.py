@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import ngrams, textscan
+from tillroll.llm.joins import hash_limit
 from tillroll.sources.tables import read_table
 
 GOOD, POOR, SILENT = 0, 1, 2
@@ -134,7 +135,8 @@ def quality_model(documents: DataFrame, how: Training = Training()) -> np.ndarra
     """Fit the scorer on ``documents`` (``doc_id``, ``text``).
 
     The rules vote on all documents. The scorer learns from ``how.sample``
-    documents, chosen by a hash of id and text, in one task.
+    documents, chosen by a hash of id and text, in one task. Only hashes below a
+    limit that follows from the number of documents take part in the choice.
     """
     counts = vote_counts(documents)
     if not counts:
@@ -142,6 +144,7 @@ def quality_model(documents: DataFrame, how: Training = Training()) -> np.ndarra
     chance = rule_accuracies(np.array(list(counts)), np.array(list(counts.values()), float))
     known = dict(zip(counts, map(float, chance)))
     sample = (documents.select(F.xxhash64("doc_id", "text").alias("order"), F.coalesce("text", F.lit("")).alias("text"))
+              .where(F.col("order") <= hash_limit(how.sample + how.sample // 4 + 100, sum(counts.values())))
               .orderBy("order").limit(how.sample))
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:

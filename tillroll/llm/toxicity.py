@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import ngrams, textscan
+from tillroll.llm.joins import hash_limit
 from tillroll.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted; ``sample`` bounds the labelled documents of each class."""
+    """How the model is fitted; about ``sample`` labelled documents of each class are used."""
 
     sample: int = 2000
     buckets_log2: int = 18
@@ -99,27 +100,33 @@ def _calibrated(score: np.ndarray, toxic: np.ndarray, share: float) -> tuple[flo
     return float(curve[0] / width), float(curve[1] - curve[0] * centre / width)
 
 
-def toxicity_model(labelled: DataFrame, how: Training = Training()) -> np.ndarray:
-    """Fit the model on ``labelled`` (``doc_id``, ``text``, ``toxic``); rows without a label are left out.
+def toxicity_model(documents: DataFrame, labels: DataFrame, how: Training = Training()) -> np.ndarray:
+    """Fit the model on the ``text`` of labelled ``documents``; ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null).
 
-    At most ``how.sample`` documents of each class are used, chosen by a hash
-    of their id. They are fitted in one task; the driver gets the weights only.
+    About ``how.sample`` documents of each class are used. They are chosen from
+    ``labels`` alone, by a hash of ``doc_id`` below a limit that follows from the
+    number of labels, so only their texts leave the table. They are fitted in one
+    task; the driver gets the weights only. Without any labelled text all scores
+    equal the share of toxic labels.
     """
-    labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"), "doc_id")
-    share = labelled.agg(F.avg("toxic")).first()[0]
-    if share is None:
-        raise ValueError("no labelled documents to learn from")
-    order = F.xxhash64("doc_id")
-    sample = labelled.where("toxic = 1").orderBy(order, "doc_id").limit(how.sample).unionByName(
-        labelled.where("toxic = 0").orderBy(order, "doc_id").limit(how.sample))
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
+    limit = F.when(F.col("toxic") == 1, F.lit(hash_limit(how.sample, sizes.get(1, 0)))).otherwise(
+        F.lit(hash_limit(how.sample, sizes.get(0, 0))))
+    # A few thousand ids at every size of the table.
+    chosen = labels.where(F.xxhash64("doc_id") <= limit).dropDuplicates(["doc_id"])
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["order", "doc_id"])
         weights = _fit(pa.array(frame["text"], pa.large_string()), frame["toxic"].to_numpy() == 1, share, how)
         return pd.DataFrame({"weights": [weights.tobytes()]})
 
-    fitted = sample.withColumn("order", order).groupBy().applyInPandas(fit, "weights binary")
-    return np.frombuffer(fitted.first()["weights"], np.float32)
+    fitted = sample.withColumn("order", F.xxhash64("doc_id")).groupBy().applyInPandas(fit, "weights binary").first()
+    if fitted is None:
+        return np.concatenate([np.zeros(1 << how.buckets_log2), _calibrated(np.zeros(0), np.zeros(0), share)]).astype(np.float32)
+    return np.frombuffer(fitted["weights"], np.float32)
 
 
 def toxicity_scores(documents: DataFrame, model: np.ndarray, how: Training = Training()) -> DataFrame:
@@ -151,6 +158,6 @@ def document_toxicity(spark: SparkSession, warehouse: str | None) -> DataFrame:
     documents = read_table(spark, warehouse, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
     labels = read_table(spark, warehouse, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity_model(documents, labels)
     return toxicity_scores(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
