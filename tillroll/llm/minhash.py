@@ -76,18 +76,24 @@ def signatures(keys: np.ndarray, rows: int, bin_bits: int, order: np.ndarray) ->
     return found
 
 
-def sketch(texts: DataFrame, how: Similarity, sets: bool = True) -> DataFrame:
+def bucket_keys(signs: np.ndarray, how: Similarity) -> np.ndarray:
+    """One key per row and band."""
+    values = signs[:, :how.bands * how.band_size].reshape(len(signs), how.bands, how.band_size)
+    weights = textscan.mix(np.arange(1, how.band_size + 1, dtype=np.uint64))
+    return textscan.mix((values * weights).sum(axis=2, dtype=np.uint64) + np.arange(how.bands, dtype=np.uint64)).view(np.int64)
+
+
+def sketch(texts: DataFrame, how: Similarity) -> DataFrame:
     """Sketch the column ``text``.
 
-    Returns the other columns and ``bands``, one bucket key per band; with
-    ``sets`` also ``n_shingles`` and the set's identity ``set_a`` and ``set_b``
-    (null for an empty set).
+    Returns the other columns and ``bands``, one bucket key per band,
+    ``n_shingles`` and the set's identity ``set_a`` and ``set_b`` (null for an
+    empty set).
     """
     kept = [field for field in texts.schema if field.name != "text"]
-    names = [field.name for field in kept] + ["bands"] + ["n_shingles", "set_a", "set_b"] * sets
-    made = T.StructType([*kept]).add("bands", T.ArrayType(T.LongType()))
-    if sets:
-        made = made.add("n_shingles", "long").add("set_a", "long").add("set_b", "long")
+    names = [field.name for field in kept] + ["bands", "n_shingles", "set_a", "set_b"]
+    made = (T.StructType([*kept]).add("bands", T.ArrayType(T.LongType()))
+            .add("n_shingles", "long").add("set_a", "long").add("set_b", "long"))
 
     def identities(keys: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
         value = keys << np.uint64(textscan.ROW_BITS)
@@ -105,16 +111,11 @@ def sketch(texts: DataFrame, how: Similarity, sets: bool = True) -> DataFrame:
             for piece in textscan.chunks(batch.column("text")):
                 rows = len(piece.offsets) - 1
                 keys = textscan.distinct_keys(*how.shingles(piece, how.shingle_size))
-                signs = signatures(keys, rows, how.bin_bits, order)
-                signs = signs[:, :how.bands * how.band_size].reshape(rows, how.bands, how.band_size)
-                weights = textscan.mix(np.arange(1, how.band_size + 1, dtype=np.uint64))
-                buckets = textscan.mix((signs * weights).sum(axis=2, dtype=np.uint64)
-                                       + np.arange(how.bands, dtype=np.uint64))
+                buckets = bucket_keys(signatures(keys, rows, how.bin_bits, order), how)
                 listed = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * how.bands),
-                                                  pa.array(buckets.ravel().view(np.int64)))
+                                                  pa.array(buckets.ravel()))
                 found = [batch.column(field.name).slice(piece.first, rows) for field in kept] + [listed]
-                if sets:
-                    found += identities(keys, np.searchsorted(textscan.key_rows(keys), np.arange(rows + 1)))
+                found += identities(keys, np.searchsorted(textscan.key_rows(keys), np.arange(rows + 1)))
                 yield pa.RecordBatch.from_arrays(found, names)
 
     return texts.mapInArrow(run, made)
@@ -199,6 +200,28 @@ def _linked_in_small_blocks(texts: pa.Array, ids: np.ndarray, block: np.ndarray,
     return pa.RecordBatch.from_arrays([pa.array(ids[left[similar]]), pa.array(ids[right[similar]])], ["a", "b"])
 
 
+def block_starts(rows: pa.Table) -> np.ndarray:
+    keys = [rows.column(name).to_numpy() for name in ("bucket", "i", "j")]
+    fresh = np.ones(len(rows), dtype=bool)
+    fresh[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(fresh)
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a sorted partition, cut between blocks only."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        rows = pa.Table.from_batches(held)
+        starts = block_starts(rows)
+        if len(starts) > 1:
+            # The last block may go on in the next batch.
+            yield rows.slice(0, starts[-1])
+            held = rows.slice(starts[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def linked_in_blocks(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iterator[pa.RecordBatch]:
     """Compare the texts of every block (``bucket``, ``i``, ``j``) of a sorted partition."""
     def links(rows: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -218,39 +241,105 @@ def linked_in_blocks(batches: Iterator[pa.RecordBatch], how: Similarity) -> Iter
             yield _linked_in_small_blocks(texts.slice(first, last - first), ids[first:last], block[first:last], how)
             first = last
 
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        rows = pa.Table.from_batches(held)
-        keys = [rows.column(name).to_numpy() for name in ("bucket", "i", "j")]
-        starts = np.flatnonzero(np.concatenate([[True], np.any([key[1:] != key[:-1] for key in keys], axis=0)])) if len(rows) else []
-        if len(starts) > 1:
-            # The last block may go on in the next batch.
-            yield from links(rows.slice(0, starts[-1]), starts[:-1])
-            held = rows.slice(starts[-1]).to_batches()
-    rows = pa.Table.from_batches(held) if held else None
-    if rows:
-        yield from links(rows, np.zeros(1, np.int64))
+    for rows in whole_blocks(batches):
+        yield from links(rows, block_starts(rows))
+
+
+def line_sketches(lines: DataFrame, how: Similarity) -> DataFrame:
+    """Sketches of many short texts: ``id``, ``bands`` and ``digits``, the last byte of each signature value.
+
+    ``id`` must follow from ``text``. Of rows that repeat an id within a batch
+    one is sketched; others may still repeat it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = borrow_order(1 << how.bin_bits)
+        for batch in batches:
+            ids, first = np.unique(batch.column("id").to_numpy(), return_index=True)
+            texts = batch.column("text").take(pa.array(first))
+            for piece in textscan.chunks(texts):
+                rows = len(piece.offsets) - 1
+                signs = signatures(textscan.distinct_keys(*how.shingles(piece, how.shingle_size)), rows, how.bin_bits, order)
+                buckets = bucket_keys(signs, how)
+                digits = pa.py_buffer(np.ascontiguousarray(signs.astype(np.uint8)))
+                ends = np.arange(rows + 1, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids[piece.first:piece.first + rows]),
+                    pa.ListArray.from_arrays(pa.array(ends * how.bands), pa.array(buckets.ravel())),
+                    pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends << how.bin_bits), digits])],
+                    ["id", "bands", "digits"])
+
+    return lines.select("id", "text").mapInArrow(run, "id long, bands array<long>, digits binary")
+
+
+def _digits(column: pa.Array) -> np.ndarray:
+    """A binary column whose values are equally long, as a matrix of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _alike(left: np.ndarray, right: np.ndarray, how: Similarity) -> np.ndarray:
+    """Whether signatures agree in at least half as many places as those of similar texts do on average.
+
+    The number scatters by a tenth of all places in short texts, so fewer than
+    1 in 300 pairs at the threshold fall below half, and rarer above it.
+    """
+    return 200 * (left == right).sum(axis=-1) >= how.percent * left.shape[-1]
+
+
+def _alike_pairs(pairs: DataFrame, sketches: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs (``a``, ``b``) whose signatures agree well enough to compare the texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = _alike(_digits(batch.column("left")), _digits(batch.column("right")), how)
+            yield batch.select(["a", "b"]).filter(pa.array(same))
+
+    sides = [sketches.select(F.col("id").alias(key), F.col("digits").alias(name)) for key, name in (("a", "left"), ("b", "right"))]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+
+
+def _with_alike_partner(tiles: DataFrame, sketches: DataFrame, how: Similarity) -> DataFrame:
+    """The rows of blocks that have a row of another component with a similar signature in their block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_blocks(batches):
+            digits, component = _digits(batch.column("digits")), batch.column("component").to_numpy()
+            starts = block_starts(batch)
+            block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(batch))))
+            kept = np.zeros(len(batch), dtype=bool)
+            for shift in range(1, int(np.bincount(block).max(initial=0))):
+                left = np.flatnonzero((block[shift:] == block[:-shift]) & (component[shift:] != component[:-shift]))
+                left = left[_alike(digits[left], digits[left + shift], how)]
+                kept[left] = kept[left + shift] = True
+            yield batch.select(["bucket", "i", "j", "id"]).filter(pa.array(kept))
+
+    return (tiles.join(sketches.select("id", "digits"), "id").select("bucket", "i", "j", "id", "component", "digits")
+            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+            .mapInArrow(run, "bucket long, i int, j int, id long"))
 
 
 def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -> DataFrame:
     """Components of similar texts.
 
-    ``sketches`` has ``id`` and ``bands`` and is read several times, so it
-    should be stored; ``texts`` has ``id`` and ``text`` and may hold more rows.
-    Rows with equal ids must be equal. Returns ``id`` and ``component`` of every
-    text that is similar to another; ``component`` is the smallest id.
+    ``sketches`` has ``id`` and ``bands``, and ``texts`` has ``id`` and ``text``
+    and may hold more rows. Rows with equal ids must be equal. Returns ``id`` and
+    ``component`` of every text that is similar to another; ``component`` is the
+    smallest id.
+
+    Short texts share buckets by chance more often. If ``sketches`` has
+    ``digits`` (see ``line_sketches``), signatures are compared before texts are
+    moved.
     """
-    placed = sketches.select("id", F.explode("bands").alias("bucket"))
+    short = "digits" in sketches.columns
+    # Both uses below read one shuffle.
+    placed = sketches.select("id", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = (placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-              .where("centre < last").select("bucket", "centre").checkpoint())
-    members = (having(placed, "bucket", shared.select("bucket")).distinct()
-               .join(shared, "bucket").checkpoint())
+              .where("centre < last").select("bucket", "centre"))
+    members = placed.join(shared, "bucket").distinct().checkpoint()
     stars = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    if short:
+        stars = _alike_pairs(stars, sketches.dropDuplicates(["id"]), how).checkpoint()
     # Only the texts of candidates are moved, each once.
-    candidates = members.select("id").distinct().checkpoint()
-    texts = having(texts, "id", candidates).dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    found = connected_components(confirmed(stars, texts, how))
+    candidates = stars.select(F.explode(F.array("a", "b")).alias("id")) if short else members.select("id")
+    some = having(texts, "id", candidates.distinct().checkpoint()).dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    found = connected_components(confirmed(stars, some, how))
 
     # Buckets whose texts are not all in one component yet; two texts were compared already.
     labelled = (members.join(found, "id", "left")
@@ -264,11 +353,15 @@ def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -
     tiles = (labelled.join(unsettled, "bucket")
              .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    late = (tiles.join(texts.select("id", "text"), "id").select("bucket", "i", "j", "id", "text")
+             .select("bucket", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    if short:
+        some.unpersist()
+        tiles = _with_alike_partner(tiles, sketches.dropDuplicates(["id"]), how).checkpoint()
+        some = having(texts, "id", tiles.select("id").distinct().checkpoint()).dropDuplicates(["id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    late = (tiles.join(some.select("id", "text"), "id").select("bucket", "i", "j", "id", "text")
             .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "id")
             .mapInArrow(lambda batches: linked_in_blocks(batches, how), "a long, b long"))
     tied = found.select(F.col("component").alias("a"), F.col("id").alias("b"))
     components = connected_components(late.unionByName(tied))
-    texts.unpersist()
+    some.unpersist()
     return components
