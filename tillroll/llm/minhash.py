@@ -271,7 +271,7 @@ def line_sketches(lines: DataFrame, how: Similarity) -> DataFrame:
     return lines.select("id", "text").mapInArrow(run, "id long, bands array<long>, digits binary")
 
 
-def _digits(column: pa.Array) -> np.ndarray:
+def _digits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A binary column whose values are equally long, as a matrix of bytes."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
@@ -299,16 +299,16 @@ def _alike_pairs(pairs: DataFrame, sketches: DataFrame, how: Similarity) -> Data
 def _with_alike_partner(tiles: DataFrame, sketches: DataFrame, how: Similarity) -> DataFrame:
     """The rows of blocks that have a row of another component with a similar signature in their block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_blocks(batches):
-            digits, component = _digits(batch.column("digits")), batch.column("component").to_numpy()
-            starts = block_starts(batch)
-            block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(batch))))
-            kept = np.zeros(len(batch), dtype=bool)
+        for rows in whole_blocks(batches):
+            digits, component = _digits(rows.column("digits")), rows.column("component").to_numpy()
+            starts = block_starts(rows)
+            block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
+            kept = np.zeros(len(rows), dtype=bool)
             for shift in range(1, int(np.bincount(block).max(initial=0))):
                 left = np.flatnonzero((block[shift:] == block[:-shift]) & (component[shift:] != component[:-shift]))
                 left = left[_alike(digits[left], digits[left + shift], how)]
                 kept[left] = kept[left + shift] = True
-            yield batch.select(["bucket", "i", "j", "id"]).filter(pa.array(kept))
+            yield from rows.select(["bucket", "i", "j", "id"]).filter(pa.array(kept)).to_batches()
 
     return (tiles.join(sketches.select("id", "digits"), "id").select("bucket", "i", "j", "id", "component", "digits")
             .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
