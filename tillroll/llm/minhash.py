@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -328,11 +328,11 @@ def similar_components(sketches: DataFrame, texts: DataFrame, how: Similarity) -
     moved.
     """
     short = "digits" in sketches.columns
-    # Both uses below read one shuffle.
-    placed = sketches.select("id", F.explode("bands").alias("bucket")).repartition("bucket")
-    shared = (placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-              .where("centre < last").select("bucket", "centre"))
-    members = placed.join(shared, "bucket").distinct().checkpoint()
+    placed = sketches.select("id", F.explode("bands").alias("bucket"))
+    # One shuffle: in id order the first text of a bucket is its centre, and a text without another beside it is alone.
+    in_bucket = Window.partitionBy("bucket").orderBy("id")
+    members = (placed.select("bucket", "id", F.first("id").over(in_bucket).alias("centre"), F.lead("id").over(in_bucket).alias("next"))
+               .where("id <> centre OR id <> next").select("bucket", "id", "centre").distinct().checkpoint())
     stars = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     if short:
         stars = _alike_pairs(stars, sketches.dropDuplicates(["id"]), how).checkpoint()
