@@ -16,24 +16,26 @@ from pyspark.sql import functions as F
 from tillroll.functions import month_start, months_between_starts, round_half_even
 
 
-def cohort_sales(fact: DataFrame, dates: DataFrame,
-                 customers: DataFrame | None = None) -> DataFrame:
-    """Non-return lines with a customer on known dates (and known customers)."""
-    sales = (fact.filter(~F.col("is_return") & F.col("customer_key").isNotNull())
-                 .join(dates.select("date_key"), "date_key", "left_semi"))
-    if customers is not None:
-        sales = sales.join(customers.select("customer_key"), "customer_key", "left_semi")
-    return sales
+def cohort_sales(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """Non-return lines with a customer on known dates."""
+    return (fact.filter(~F.col("is_return") & F.col("customer_key").isNotNull())
+                .join(dates.select("date_key"), "date_key", "left_semi"))
 
 
 def cohort_assign(fact: DataFrame, dates: DataFrame,
                   customers: DataFrame | None = None) -> DataFrame:
-    """One row per customer and purchase month: cohort month and period."""
+    """One row per customer and purchase month: cohort month and period.
+
+    With ``customers`` only those listed there count; they are joined once a
+    customer is one row.
+    """
     per_customer = (
-        cohort_sales(fact, dates, customers)
+        cohort_sales(fact, dates)
         .groupBy("customer_key")
         .agg(F.collect_set(month_start("date_key")).alias("months"))
     )
+    if customers is not None:
+        per_customer = per_customer.join(customers.select("customer_key"), "customer_key", "left_semi")
     return (per_customer
             .select("customer_key", F.array_min("months").alias("cohort_month"),
                     F.explode("months").alias("order_month"))

@@ -22,6 +22,10 @@ from tillroll.functions import (
 )
 
 
+# The mart's flags for the strongest and weakest months, however many are flagged.
+PEAK, TROUGH = "Top 3 Peak", "Bottom 3 Trough"
+
+
 def sales_lines(fact: DataFrame, dates: DataFrame | None = None,
                 products: DataFrame | None = None, stores: DataFrame | None = None) -> DataFrame:
     """Non-return lines with revenue and the requested dimension attributes."""
@@ -113,8 +117,8 @@ def seasonality_flags(season: DataFrame, k: int = 3) -> DataFrame:
     top = F.row_number().over(Window.orderBy(F.desc("revenue_share_pct"), "month_number"))
     bottom = F.row_number().over(Window.orderBy(F.asc("revenue_share_pct"), "month_number"))
     ranked = season.select("*", top.alias("top_rank"), bottom.alias("bottom_rank"))
-    flag = (F.when(F.col("top_rank") <= k, F.lit(f"Top {k} Peak"))
-             .when(F.col("bottom_rank") <= k, F.lit(f"Bottom {k} Trough"))
+    flag = (F.when(F.col("top_rank") <= k, F.lit(PEAK))
+             .when(F.col("bottom_rank") <= k, F.lit(TROUGH))
              .otherwise(F.lit("Regular")))
     return ranked.select(
         "month_name", "month_number",
@@ -168,8 +172,8 @@ def business_kpis(lines: DataFrame, k: int = 3) -> DataFrame:
         "total_revenue", "total_units",
         best_q.getField("quarter_start").alias("best_quarter_start"),
         best_q.getField("revenue").alias("best_quarter_revenue"),
-        months_flagged(f"Top {k} Peak").alias("peak_months"),
-        months_flagged(f"Bottom {k} Trough").alias("trough_months"),
+        months_flagged(PEAK).alias("peak_months"),
+        months_flagged(TROUGH).alias("trough_months"),
         top_p.getField("product_label").alias("top_product"),
         top_p.getField("revenue_share_pct").alias("top_product_share"),
         top_c.getField("country").alias("top_country"),
