@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from tillroll.llm import textscan
 from tillroll.sources.tables import read_table
 
+# Text encoded at once, which bounds the lattice of its words.
+SLICE_BYTES = 1 << 19
+
 SPACE = "▁"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN = -25.0
@@ -288,7 +291,7 @@ def encode_texts(documents: DataFrame, model: bytes, samples: int = 2) -> DataFr
         sample = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()),
                                      ("inclusion", pa.float64())]))
         for batch in batches:
-            for low, high in textscan.slices([batch.column("text")], 1 << 21):
+            for low, high in textscan.slices([batch.column("text")], SLICE_BYTES):
                 part = batch.slice(low, high - low)
                 texts = pc.fill_null(part.column("text"), "").to_pylist()
                 ids = processor.encode(texts, num_threads=1)
