@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import textscan
@@ -24,6 +24,13 @@ OVERLAP, REPLACED = 13, 2
 # Positions that count. Whatever two words of 13 are replaced, one of these
 # masks fits somewhere in the overlap without touching them.
 MASKS = ((0, 1, 2, 5, 6, 7), (0, 2, 3, 5, 7, 8))
+# Benchmark texts shorter than an overlap count as a whole. From 8 words on one
+# word may be replaced: then one of the masks above or this one fits.
+SHORT, SHORT_MASK = 8, (0, 1, 2, 3, 4)
+# Below that all words must be there. Fewer than four are everyday phrases, so
+# they count only where they are a document's whole text.
+PHRASE = 4
+ALL_MASKS = (*MASKS, SHORT_MASK, *(tuple(range(words)) for words in range(1, SHORT)))
 FILTER_BITS = 24
 
 
@@ -41,16 +48,26 @@ def _words(piece: textscan.Chunk) -> tuple[np.ndarray, np.ndarray]:
     return found.row, textscan.Hasher(piece.data)(found.start, found.end)
 
 
-def _seeds(row: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the windows inside one row and their hashes."""
-    for number, mask in enumerate(MASKS):
+def _seeds(row: np.ndarray, hashes: np.ndarray, masks: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of ``masks`` (places in ``ALL_MASKS``), the windows inside one row and their hashes."""
+    for number in masks:
+        mask = ALL_MASKS[number]
         count = len(hashes) - mask[-1]
         if count > 0:
             total = np.full(count, number, np.uint64)
             for order, at in enumerate(mask):
                 total += hashes[at:at + count] * textscan.word_weight(order)
             start = np.flatnonzero(row[:count] == row[mask[-1]:])
-            yield start, textscan.mix(total[start])
+            yield number, start, textscan.mix(total[start])
+
+
+def _fits_text(number: int, words: np.ndarray) -> np.ndarray:
+    """Whether a mask serves benchmark texts of so many words."""
+    if number < len(MASKS):
+        return words >= SHORT
+    if number == len(MASKS):
+        return (words >= SHORT) & (words < OVERLAP)
+    return words == len(ALL_MASKS[number])
 
 
 def _surroundings(row: np.ndarray, hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -63,10 +80,12 @@ def _surroundings(row: np.ndarray, hashes: np.ndarray, start: np.ndarray) -> np.
     return np.where(inside, (hashes[at] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
 
 
-def _windows(texts: DataFrame, filter_bits: np.ndarray | None = None) -> DataFrame:
-    """Hashed windows of ``texts`` (``id``, ``text``): ``seed``, ``id``, ``near``.
+def _windows(texts: DataFrame, keys: list[str], masks: list[int] | None = None,
+             filter_bits: np.ndarray | None = None) -> DataFrame:
+    """Hashed windows of ``texts``: the long columns ``keys``, ``mask``, ``seed`` and ``near``.
 
-    With ``filter_bits`` only windows that may be in the benchmark are returned.
+    Benchmark texts have the windows that their length asks for. Documents have
+    those of ``masks`` that may be in the benchmark by ``filter_bits``.
     """
     shared = None if filter_bits is None else texts.sparkSession.sparkContext.broadcast(filter_bits)
 
@@ -74,9 +93,13 @@ def _windows(texts: DataFrame, filter_bits: np.ndarray | None = None) -> DataFra
         for batch in batches:
             for piece in textscan.chunks(batch.column("text")):
                 row, hashes = _words(piece)
-                ids = batch.column("id").slice(piece.first, len(piece.offsets) - 1)
-                for start, seed in _seeds(row, hashes):
-                    if shared is not None:
+                rows = len(piece.offsets) - 1
+                words = np.bincount(row, minlength=rows)
+                for number, start, seed in _seeds(row, hashes, range(len(ALL_MASKS)) if shared is None else masks):
+                    if shared is None:
+                        known = _fits_text(number, words[row[start]])
+                        start, seed = start[known], seed[known]
+                    else:
                         bits = shared.value
                         for shift in (0, FILTER_BITS):
                             spot = (seed >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
@@ -85,11 +108,13 @@ def _windows(texts: DataFrame, filter_bits: np.ndarray | None = None) -> DataFra
                     near, width = _surroundings(row, hashes, start), 4 * (2 * OVERLAP - 1)
                     blocks = pa.FixedSizeBinaryArray.from_buffers(
                         pa.binary(width), len(start), [None, pa.py_buffer(np.ascontiguousarray(near))])
+                    own = [batch.column(key).slice(piece.first, rows).take(pa.array(row[start])) for key in keys]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(seed.view(np.int64)), ids.take(pa.array(row[start])), blocks.cast(pa.binary())],
-                        ["seed", "id", "near"])
+                        [*own, pa.array(np.full(len(start), number, np.int32)), pa.array(seed.view(np.int64)), blocks.cast(pa.binary())],
+                        [*keys, "mask", "seed", "near"])
 
-    return texts.select("id", "text").mapInArrow(run, "seed long, id long, near binary")
+    made = ", ".join(f"{key} long" for key in keys)
+    return texts.select(*keys, "text").mapInArrow(run, f"{made}, mask int, seed long, near binary")
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
@@ -106,7 +131,7 @@ def _filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _verified(hits: DataFrame) -> DataFrame:
-    """The hits (``id``, ``near``, ``item_id``, ``test_near``) that lie in a long enough overlap."""
+    """The hits (``doc_id``, ``copy``, ``near``, ``item_id``, ``test_near``) that lie in a long enough overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
@@ -119,37 +144,61 @@ def _verified(hits: DataFrame) -> DataFrame:
                        for part in (same, held)]
             lost = np.where(windows[1] == OVERLAP, OVERLAP - windows[0], OVERLAP)
             # A text shorter than an overlap lies inside the surroundings as a whole.
-            short = held.sum(axis=1) < OVERLAP
-            good = np.where(short, held.sum(axis=1) == same.sum(axis=1), lost.min(axis=1) <= REPLACED)
-            yield batch.select(["id", "item_id"]).filter(pa.array(good))
+            words = held.sum(axis=1)
+            whole = words - same.sum(axis=1) <= (words >= SHORT)
+            whole &= (words >= PHRASE) | ((mine > 0).sum(axis=1) == words)
+            good = np.where(words < OVERLAP, whole, lost.min(axis=1) <= REPLACED)
+            yield batch.select(["doc_id", "copy", "item_id"]).filter(pa.array(good))
+
+    return hits.select("doc_id", "copy", "item_id", "near", "test_near").mapInArrow(run, "doc_id long, copy long, item_id long")
+
 
-    return hits.select("id", "item_id", "near", "test_near").mapInArrow(run, "id long, item_id long")
+def _copy() -> Column:
+    """What tells documents without an id apart: a hash of their text; null for others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold benchmark passages: distinct ``doc_id``, ``item_id``.
+    """Documents that hold benchmark passages: distinct ``doc_id``, ``copy``, ``item_id``.
 
     A passage is 13 consecutive words of a benchmark text, of which two may be
-    replaced; a text with 8 to 12 words counts as a whole and unchanged. Case
-    (A-Z), punctuation and white space do not matter. Texts with fewer than 8
-    words, null and empty texts match nothing. Rows without an id
-    are left out; rows that repeat an id count as one.
+    replaced. A shorter text counts as a whole: with 8 to 12 words one may be
+    replaced, with fewer none, and a text of one to three words must be all
+    that the document says. Case (A-Z), punctuation and white space do not
+    matter. Null texts and texts without words match nothing.
+
+    Documents without an id have a hash of their text in ``copy``, which is
+    null for others; benchmark texts without ``item_id`` have such a hash
+    there. Rows that repeat an id count as one.
     """
     checkpoint_dir(documents.sparkSession)
-    tests = _windows(benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("id"), "text"))
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("long"), F.xxhash64("text")).alias("item_id"), "text")
     # Where a seed repeats with the same surroundings one copy is enough.
-    tests = tests.withColumnsRenamed({"id": "item_id", "near": "test_near"}).distinct().checkpoint()
-    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), "text")
-    hits = _windows(texts, _filter(tests.select("seed")))
-    return _verified(hits.join(tests, "seed")).distinct().withColumnRenamed("id", "doc_id")
+    tests = _windows(items, ["item_id"]).withColumnRenamed("near", "test_near").distinct().checkpoint()
+    # Ten values at most.
+    masks = sorted(row["mask"] for row in tests.select("mask").distinct().collect())
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _copy().alias("copy"), "text")
+    hits = _windows(texts, ["doc_id", "copy"], masks, _filter(tests.select("seed"))).drop("mask")
+    return _verified(hits.join(tests, "seed")).distinct()
+
+
+def _with_overlaps(documents: DataFrame, overlaps: DataFrame, how: str) -> DataFrame:
+    """Join documents with rows of ``doc_id`` and ``copy``, whose names become ones that no document column has."""
+    own = [f"found_{key}_{'_'.join(documents.columns)}" for key in ("doc_id", "copy")]
+    same = F.col("doc_id").eqNullSafe(F.col(own[0])) & _copy().eqNullSafe(F.col(own[1]))
+    return documents.join(overlaps.withColumnsRenamed(dict(zip(("doc_id", "copy"), own))), same, how)
+
+
+def without_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark passage, with all their columns."""
+    return _with_overlaps(documents, benchmark_overlaps(documents, benchmark).select("doc_id", "copy").distinct(), "left_anti")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated`` and ``n_items``, the benchmark texts it overlaps."""
-    counts = (benchmark_overlaps(documents, benchmark).groupBy("doc_id").agg(F.count("*").alias("n_items"))
-              .withColumnRenamed("doc_id", "found_id"))
-    return (documents.select("doc_id").join(counts, F.col("doc_id") == F.col("found_id"), "left")
-            .select("doc_id", F.col("found_id").isNotNull().alias("contaminated"),
+    counts = benchmark_overlaps(documents, benchmark).groupBy("doc_id", "copy").agg(F.count("*").alias("n_items"))
+    return (_with_overlaps(documents.select("doc_id", "text"), counts, "left")
+            .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"),
                     F.coalesce("n_items", F.lit(0)).alias("n_items")))
 
 
