@@ -116,25 +116,36 @@ def test_exact_quantiles_match_numpy(spark, n):
     assert [e for _, e in got] == pytest.approx(list(want), abs=1e-12)
 
 
+def _assert_bins_within_allowed_error(df, values, accuracy):
+    """A value's bin differs by one at most, and only between an exact edge and its approximate one."""
+    import numpy as np
+    exact = np.unique(np.quantile(values, ops.QUINTILES))
+    approx = np.array(df.select(ops.quantile_edges(df, "v", accuracy=accuracy)).first()[0])
+    assert len(exact) == len(approx)
+    bins = [np.searchsorted(edges[1:], values) for edges in (exact, approx)]
+    between = np.any([(values >= min(pair)) & (values <= max(pair)) for pair in zip(exact, approx)], axis=0)
+    moved = bins[0] != bins[1]
+    assert (between[moved]).all() and abs(bins[0] - bins[1]).max() <= 1
+
+
+@pytest.mark.parametrize("shares", [(0.2, 0.0), (0.199, 0.0), (0.201, 0.0), (0.25, 0.3), (0.0, 0.2), (0.0, 0.41), (0.0, 0.0), (1.0, 0.0)])
+def test_approximate_edges_tie_where_exact_edges_do(spark, shares):
+    import numpy as np
+    rows = 4000
+    values = np.sort(np.random.default_rng(3).uniform(10, 1000, rows))
+    # The smallest values tie, and a run from the second quintile on.
+    values[:int(shares[0] * rows)] = 10.0
+    start = int(0.4 * rows)
+    values[start:start + int(shares[1] * rows)] = values[start]
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    for accuracy in (100, 1000):
+        _assert_bins_within_allowed_error(df, values, accuracy)
+
+
 def test_approximate_scores_stay_within_the_allowed_error(spark, sf001):
-    metrics = rfm.rfm_metrics(spark, sf001)
     exact = {r.customer_key: r for r in rfm.rfm_scores(spark, sf001).collect()}
     approx = {r.customer_key: r for r in rfm.rfm_scores_approx(spark, sf001).collect()}
     assert set(exact) == set(approx)
-    values = {r.customer_key: r for r in metrics.collect()}
-    for metric, col in (("recency", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
-        e_edges = metrics.select(ops.quantile_edges(metrics, metric)).first()[0]
-        a_edges = metrics.select(ops.quantile_edges(metrics, metric, accuracy=1000)).first()[0]
-        ordered = sorted(values, key=lambda k: (float(getattr(values[k], metric)), k))
-        scores = [getattr(approx[k], col) for k in ordered]
-        assert all(1 <= s <= 5 for s in scores)
-        if metric == "recency":
-            assert scores == sorted(scores, reverse=True)
-        else:
-            assert scores == sorted(scores)
-        for k in ordered:
-            a, e = getattr(approx[k], col), getattr(exact[k], col)
-            if a != e:
-                v = float(getattr(values[k], metric))
-                near = any(min(x, y) <= v <= max(x, y) for x in e_edges for y in a_edges)
-                assert near and abs(a - e) <= 2, (metric, k, v, a, e)
+    assert all(exact[k].r_score == r.r_score and exact[k].f_score == r.f_score for k, r in approx.items())
+    monetary = rfm.rfm_metrics(spark, sf001).select(F.col("monetary").cast("double").alias("v"))
+    _assert_bins_within_allowed_error(monetary, monetary.toPandas()["v"].to_numpy(), 1000)

@@ -66,10 +66,42 @@ def rfm_metrics(fact: DataFrame, customers: DataFrame, dates: DataFrame,
     )
 
 
-def _approx_percentiles(col: str, probs, accuracy: int) -> Column:
-    p = F.array(*[F.lit(float(x)) for x in probs])
-    return F.array_distinct(F.array_sort(F.percentile_approx(F.col(col).cast("double"), p,
-                                                             accuracy)))
+def _approx_edges(df: DataFrame, col: str, probs, accuracy: int) -> Column:
+    """Approximate quantile edges that are tied exactly where the exact ones are.
+
+    A score depends on how many edges are distinct, and an approximate edge may
+    fall on or beside a value that many rows share. So the rows below and up to
+    each approximate quantile are counted. A value shared by all ranks between
+    two edges is also the quantile halfway between them, which is why those
+    are looked up too. From the counts an edge on or next to one of these values
+    is known exactly; any other moves to the next value on the true edge's side.
+    """
+    v = F.col("v")
+    halfway = [(low + high) / 2 for low, high in zip(probs, probs[1:])]
+    values = df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL")
+    marks = values.select(F.percentile_approx(v, [float(p) for p in (*probs, *halfway)], accuracy)).scalar()
+
+    def seen(place: int) -> Column:
+        mark = F.get("marks", F.lit(place))
+        return F.struct(F.max(mark).alias("mark"), F.count_if(v < mark).alias("less"), F.count_if(v <= mark).alias("upto"),
+                        F.max(F.when(v < mark, v)).alias("below"), F.min(F.when(v > mark, v)).alias("above"))
+
+    counted = values.withColumn("marks", marks).agg(
+        F.count("v").alias("n"), *[seen(i).alias(f"m{i}") for i in range(len(probs) + len(halfway))])
+
+    def edge(place: int) -> Column:
+        at = F.lit(float(probs[place])) * (F.col("n") - 1)
+        low, high, part = F.floor(at), F.ceil(at), at - F.floor(at)
+        known = []
+        for i in range(len(probs) + len(halfway)):
+            mark, less, upto, below, above = (F.col(f"m{i}.{name}") for name in ("mark", "less", "upto", "below", "above"))
+            known.append(F.when((less <= low) & (high < upto), mark)
+                         .when((less <= low) & (low < upto), mark + (above - mark) * part)
+                         .when((less <= high) & (high < upto), below + (mark - below) * part))
+        own = F.col(f"m{place}")
+        return F.coalesce(*known, F.when(low >= own["upto"], own["above"]).otherwise(own["below"]))
+
+    return counted.select(F.array_distinct(F.array_sort(F.array(*[edge(i) for i in range(len(probs))])))).scalar()
 
 
 def exact_quantile_table(df: DataFrame, col: str, probs=QUINTILES,
@@ -136,7 +168,7 @@ def quantile_edges(df: DataFrame, col: str, probs=QUINTILES, accuracy: int | Non
     fixed-size sketches merge in bounded memory.
     """
     if accuracy is not None:
-        return df.select(_approx_percentiles(col, probs, accuracy)).scalar()
+        return _approx_edges(df, col, probs, accuracy)
     if few_distinct:
         p = F.array(*[F.lit(float(x)) for x in probs])
         return df.select(F.array_distinct(F.array_sort(
