@@ -10,8 +10,9 @@ Repeated deliveries are identical in every column, ``loaded_at`` included. A
 micro-batch is therefore compared with the stored rows of the load days it
 touches, and with nothing else: no row is dropped for arriving late or out of
 order, and no state grows with the stream. Everything a micro-batch stores lies
-in partitions of its own, so a batch that is replayed after a failure replaces
-what it wrote before.
+in partitions of its own, one per month it touches, so a batch that is replayed
+after a failure replaces what it wrote before. Rows are sorted by day, so days
+are found through the statistics of the Parquet files.
 """
 
 from __future__ import annotations
@@ -46,20 +47,28 @@ def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return out
 
 
+def _month_of(day: str) -> str:
+    return day.replace("_day", "_month").replace("_date", "_month")
+
+
 def _stored(spark: SparkSession, folder: str, schema: str, day: str, days: list) -> DataFrame:
-    """Stored rows of the given days (partitions of ``day``)."""
-    schema = f"{schema}, {day} DATE, batch_id BIGINT"
-    paths = _existing(spark, [f"{folder}/{day}={d.isoformat()}" for d in days])
+    """Stored rows of the given days; only the partitions of their months are listed."""
+    month = _month_of(day)
+    schema = f"{schema}, {day} DATE, {month} DATE, batch_id BIGINT"
+    months = sorted({d.replace(day=1) for d in days})
+    paths = _existing(spark, [f"{folder}/{month}={m.isoformat()}" for m in months])
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).where(F.col(day).isin(days))
 
 
 def _store(rows: DataFrame, folder: str, day: str, batch_id: int) -> None:
-    """Write a batch's rows to its own partitions; large days are split over several tasks."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", day)
+    """Write a batch's rows to its own partitions; large months are split over several tasks."""
+    month = _month_of(day)
+    (rows.withColumn(month, F.trunc(day, "month")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .hint("rebalance", month).sortWithinPartitions(month, day)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day, "batch_id").parquet(folder))
+     .partitionBy(month, "batch_id").parquet(folder))
 
 
 def _store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> list:
@@ -84,7 +93,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def stream_feed_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Store each distinct feed row once under ``sink_dir``, in partitions by load day.
+    """Store each distinct feed row once under ``sink_dir``, in partitions by load month and batch.
 
     Read the result with ``read_distinct_feed``.
     """
@@ -98,7 +107,7 @@ def stream_feed_dedup(spark: SparkSession, source_dir: str, sink_dir: str, check
 
 def read_distinct_feed(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The rows that ``stream_feed_dedup`` stored."""
-    schema = f"{SCHEMAS['staging_transactions']}, load_day DATE, batch_id BIGINT"
+    schema = f"{SCHEMAS['staging_transactions']}, load_day DATE, load_month DATE, batch_id BIGINT"
     return spark.read.schema(schema).parquet(sink_dir).select(*FEED_COLUMNS)
 
 
@@ -138,10 +147,9 @@ def _upsert_batch(sink_dir: str):
         if sale_days:
             _store(partials, partials_dir, "sale_date", batch_id)
             touched = _stored(spark, partials_dir, PARTIALS_SCHEMA, "sale_date", sale_days)
-            # One row per touched day.
+            # One row per touched day, in one small file.
             (daily_totals(touched.where(F.col("batch_id") <= batch_id)).coalesce(1)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("sale_date").parquet(totals_dir))
+             .write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}"))
         partials.unpersist()
     return apply
 
@@ -152,9 +160,9 @@ def live_daily_revenue(spark: SparkSession, source_dir: str, sink_dir: str, chec
     """Running sales totals per invoice day, kept in ``sink_dir/daily``.
 
     The new distinct sale lines of each micro-batch are stored, then reduced to
-    one partial row per day and invoice, in partitions by day and batch. The
+    one partial row per day and invoice, in partitions by month and batch. The
     totals of the days that the batch touched are computed again from their
-    partials and replaced. An invoice spread over several batches counts once,
+    partials and stored as the newest. An invoice spread over several batches counts once,
     a late line updates its own day, and a replayed batch replaces its own
     partials.
     """
@@ -164,8 +172,10 @@ def live_daily_revenue(spark: SparkSession, source_dir: str, sink_dir: str, chec
 
 
 def read_daily_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sink_dir}/daily").select(
-        F.col("sale_date").cast("date").alias("sale_date"), "invoices", "lines", "units", "revenue")
+    """For each sale day the totals that the latest batch which touched it stored."""
+    values = F.struct("invoices", "lines", "units", "revenue")
+    return (spark.read.parquet(f"{sink_dir}/daily").groupBy("sale_date")
+            .agg(F.max_by(values, "batch_id").alias("newest")).select("sale_date", "newest.*"))
 
 
 # Plain SQL for the final results, over the feed read as one table.
