@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as ops
+from tillroll.operators import bundles
 from tillroll.operators.recommendations import recommend_products
 from tillroll.plans._common import tables
 from tillroll.session import checkpoint_dir
@@ -62,6 +63,11 @@ def cross_category_pairs(spark: SparkSession, warehouse: str | None, min_count:
                             "Cross-Category", n)
 
 
+def product_bundles(spark: SparkSession, warehouse: str | None, min_count: int = 10, min_share: float = 0.001) -> DataFrame:
+    """Sets of three or more products to offer together."""
+    return bundles.product_bundles(*_baskets(spark, warehouse, min_count), min_count, min_share)
+
+
 def stock_code_prefix(spark: SparkSession, warehouse: str | None) -> DataFrame:
     """Base code of every catalogue entry."""
     (products,) = tables(spark, warehouse, "dim_product")
