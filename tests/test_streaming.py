@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of_spark
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of_spark
 from tillroll.sources.tables import schema_of
-from tillroll.streaming import feed
+from tillroll.streaming import feed, returns
 
 T0 = dt.datetime(2024, 1, 1, 9, 0)
 
@@ -105,3 +105,28 @@ def test_replayed_batch_leaves_same_totals(spark, scratch_dir):
     again = sorted(rows_of_spark(feed.read_daily_totals(spark, f"{scratch_dir}/sink")))
     assert_same_rows(again, first)
     assert [row[1:4] for row in again if row[0] == "2024-01-06"] == [(1, 8, 24)]
+
+
+def test_return_checks_are_corrected_by_late_lines(spark, scratch_dir):
+    # Made-up lines: a return before its sale arrives, a repeat, a second return that nothing covers.
+    files = [[_row("C1", "A1 ", -2, 5, 1.5, 5), _row("C9", "A1", -1, 5, 1.5, 5, None)],
+             [_row("100", "A1", 3, 1, 1.5, 9), _row("100", "A1", 3, 1, 1.5, 9), _row("C1", "A1 ", -2, 5, 1.5, 5)],
+             [_row("C2", "A1", -2, 8, 1.5, 10), _row("101", "A1", 9, 9, 1.5, 10)]]
+    args = (f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+
+    def results():
+        returns.live_return_check(spark, *args, max_files_per_trigger=1).awaitTermination()
+        return sorted((r.stock_code, r.invoice_date.day, r.units_returned, r.units_left, r.covered)
+                      for r in returns.read_checked_returns(spark, args[1]).collect())
+
+    _land(scratch_dir, files[:1])
+    assert results() == [("A1", 6, 2, -2, False)]
+    _land(scratch_dir, files[1:], first=1)
+    assert results() == [("A1", 6, 2, 1, True), ("A1", 9, 2, -1, False)]
+
+
+def test_return_checks_match_sql(spark, sf0001, scratch_dir):
+    spark.read.parquet(f"{sf0001}/staging_transactions.parquet").repartition(3).write.parquet(f"{scratch_dir}/landing")
+    returns.live_return_check(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt",
+                              max_files_per_trigger=1).awaitTermination()
+    assert_matches_sql(returns.read_checked_returns(spark, f"{scratch_dir}/sink"), sf0001, returns.LIVE_RETURN_CHECK_SQL)

@@ -71,8 +71,8 @@ def _store(rows: DataFrame, folder: str, day: str, batch_id: int) -> None:
      .partitionBy(month, "batch_id").parquet(folder))
 
 
-def _store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> list:
-    """Store the rows of a batch that no earlier batch stored; returns the load days it touched."""
+def store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Store the rows of a batch that no earlier batch stored, and return them as stored."""
     spark = batch.sparkSession
     dated = batch.select(*FEED_COLUMNS, F.to_date("loaded_at").alias("load_day")).persist()
     # Bounded by the calendar.
@@ -82,10 +82,11 @@ def _store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> list:
     # Set difference treats NULLs as equal and returns each row once.
     _store(dated.subtract(earlier), folder, "load_day", batch_id)
     dated.unpersist()
-    return days
+    return (_stored(spark, folder, SCHEMAS["staging_transactions"], "load_day", days)
+            .where(F.col("batch_id") == batch_id).select(*FEED_COLUMNS))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -98,11 +99,11 @@ def stream_feed_dedup(spark: SparkSession, source_dir: str, sink_dir: str, check
     Read the result with ``read_distinct_feed``.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _store_new_rows(batch, batch_id, sink_dir)
+        store_new_rows(batch, batch_id, sink_dir)
 
     writer = (read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def read_distinct_feed(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -139,10 +140,7 @@ def _upsert_batch(sink_dir: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        load_days = _store_new_rows(counted_sales(batch), batch_id, rows_dir)
-        own = (_stored(spark, rows_dir, SCHEMAS["staging_transactions"], "load_day", load_days)
-               .where(F.col("batch_id") == batch_id))
-        partials = _partials(own).persist()
+        partials = _partials(store_new_rows(counted_sales(batch), batch_id, rows_dir)).persist()
         sale_days = [row["sale_date"] for row in partials.select("sale_date").distinct().collect()]
         if sale_days:
             _store(partials, partials_dir, "sale_date", batch_id)
@@ -168,7 +166,7 @@ def live_daily_revenue(spark: SparkSession, source_dir: str, sink_dir: str, chec
     """
     writer = (read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(_upsert_batch(sink_dir)).option("checkpointLocation", checkpoint_dir))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def read_daily_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
