@@ -182,24 +182,24 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return _verified(hits.join(tests, "seed")).distinct()
 
 
-def _with_overlaps(documents: DataFrame, overlaps: DataFrame, how: str) -> DataFrame:
-    """Join documents with rows of ``doc_id`` and ``copy``, whose names become ones that no document column has."""
-    own = [f"found_{key}_{'_'.join(documents.columns)}" for key in ("doc_id", "copy")]
-    same = F.col("doc_id").eqNullSafe(F.col(own[0])) & _copy().eqNullSafe(F.col(own[1]))
-    return documents.join(overlaps.withColumnsRenamed(dict(zip(("doc_id", "copy"), own))), same, how)
-
-
 def without_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return _with_overlaps(documents, benchmark_overlaps(documents, benchmark).select("doc_id", "copy").distinct(), "left_anti")
+    # Names that no column of the documents has.
+    own = [f"found_{key}_{'_'.join(documents.columns)}" for key in ("doc_id", "copy")]
+    found = benchmark_overlaps(documents, benchmark).select("doc_id", "copy").distinct().toDF(*own)
+    same = F.col("doc_id").eqNullSafe(F.col(own[0])) & _copy().eqNullSafe(F.col(own[1]))
+    return documents.join(found, same, "left_anti")
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated`` and ``n_items``, the benchmark texts it overlaps."""
-    counts = benchmark_overlaps(documents, benchmark).groupBy("doc_id", "copy").agg(F.count("*").alias("n_items"))
-    return (_with_overlaps(documents.select("doc_id", "text"), counts, "left")
-            .select("doc_id", F.col("n_items").isNotNull().alias("contaminated"),
-                    F.coalesce("n_items", F.lit(0)).alias("n_items")))
+    counts = (benchmark_overlaps(documents, benchmark).groupBy("doc_id", "copy").agg(F.count("*").alias("n_items"))
+              .toDF("found_id", "found_copy", "n_items"))
+    # Only ids and hashes are moved, not texts.
+    rows = documents.select("doc_id", _copy().alias("copy"))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & F.col("copy").eqNullSafe(F.col("found_copy"))
+    return rows.join(counts, same, "left").select(
+        "doc_id", F.col("n_items").isNotNull().alias("contaminated"), F.coalesce("n_items", F.lit(0)).alias("n_items"))
 
 
 def document_contamination(spark: SparkSession, warehouse: str | None) -> DataFrame:
