@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import assert_matches_sql
-from tillroll.operators.recommendations import recommend_products
+from tillroll.operators.recommendations import candidate_scores, recommend_products
 from tillroll.plans.baskets import _recommendations_sql, product_recommendations
 
 
@@ -50,6 +50,17 @@ def test_equals_brute_force(spark):
     assert len(want) > 40
 
 
+def test_long_partner_lists_are_not_read_to_the_end(spark):
+    """Invented customers with 60 items each, whose 200 partners have falling confidence."""
+    customers = spark.range(5).selectExpr("id AS customer_key", "sequence(0L, 59L) AS item_id", "sequence(0L, 59L) AS had")
+    partners = spark.range(60).selectExpr("id AS item_id", "explode(sequence(1, 200)) AS rank").selectExpr(
+        "item_id", "100 + (item_id * 7 + rank) % 400 AS partner", "1D / (rank + item_id) AS confidence", "rank")
+    rows = candidate_scores(customers, partners, 10).collect()
+    for customer in range(5):
+        scores = sorted((r.score for r in rows if r.customer_key == customer), reverse=True)
+        assert scores[0] == 1 and 10 <= len(scores) < 60
+
+
 def test_no_sales(spark, sf0001):
     fact, products = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("fact_sales", "dim_product"))
     assert recommend_products(fact.limit(0), products).count() == 0

@@ -3,8 +3,9 @@
 The recommendation is a sparse product: customers by items times items by
 items, where a sum of products gives way to the largest confidence. A frequent
 item has thousands of partners, so the full product is far larger than either
-table. Only a short start of each item's partner list can reach a customer's
-first ``n`` places, and only that is joined.
+table. Each item's best partners come first: they give every customer a score
+that the last recommended product reaches at least, and of the longer lists only
+partners that reach it too are joined.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from tillroll.operators.baskets import (
     catalogue_items, id_baskets, item_counts, item_dictionary, pair_id_counts,
 )
+from tillroll.session import checkpoint_dir
+
+# Partners of each bought item from which a customer's least score is found.
+FIRST_RANKS = 3
 
 
 def _level(rank: Column) -> Column:
@@ -53,6 +58,41 @@ def customer_items(fact: DataFrame, products: DataFrame) -> DataFrame:
             .select("customer_key", "bought.item_id", F.array_distinct(F.flatten("bought.same_code")).alias("had")))
 
 
+def _not_had(scores: DataFrame, customers: DataFrame) -> DataFrame:
+    had = customers.select("customer_key", F.explode("had").alias("partner"))
+    return scores.join(had, ["customer_key", "partner"], "left_anti")
+
+
+def candidate_scores(customers: DataFrame, partners: DataFrame, n: int = 10) -> DataFrame:
+    """Scores (``customer_key``, ``partner``, ``score``) that hold each customer's ``n`` best, and few others.
+
+    Of the partners ranked above a recommended one, fewer than ``n`` are
+    recommended and the others carry a code that the customer has. So only
+    partners up to rank ``n`` plus the number of such items matter, and of
+    these only those that reach the customer's ``n``-th best score over the
+    first partners of all items. They are joined by level, where each level
+    holds twice as many ranks as the one before, and a level whose first
+    partner does not reach that score is not read.
+    """
+    best = F.max("confidence").alias("score")
+    bought = customers.select("customer_key", (F.size("had") + n).alias("limit"), F.explode("item_id").alias("item_id"))
+    first = (bought.join(partners.where(F.col("rank") <= FIRST_RANKS), "item_id")
+             .groupBy("customer_key", "partner").agg(best))
+    by_score = Window.partitionBy("customer_key").orderBy(F.desc("score"))
+    least = (_not_had(first, customers).withColumn("place", F.row_number().over(by_score)).where(F.col("place") == n)
+             .select("customer_key", F.col("score").alias("least")))
+    levelled = partners.withColumn("level", _level(F.col("rank")))
+    levels = levelled.groupBy("item_id", "level").agg(F.max("confidence").alias("highest"))
+    # Customers with fewer than n candidates so far have no least score.
+    wanted = (bought.join(least, "customer_key", "left").withColumn("least", F.coalesce("least", F.lit(0.0)))
+              .join(levels, "item_id").where((F.col("level") <= _level(F.col("limit"))) & (F.col("highest") >= F.col("least")))
+              .drop("highest"))
+    scores = (wanted.join(levelled, ["item_id", "level"])
+              .where((F.col("rank") <= F.col("limit")) & (F.col("confidence") >= F.col("least")))
+              .groupBy("customer_key", "partner").agg(best))
+    return _not_had(scores, customers)
+
+
 def recommend_products(fact: DataFrame, products: DataFrame, n: int = 10, min_count: int = 10) -> DataFrame:
     """The ``n`` best products for every customer, among those not yet bought.
 
@@ -61,24 +101,14 @@ def recommend_products(fact: DataFrame, products: DataFrame, n: int = 10, min_co
     Returns ``customer_key``, ``position`` from 1, ``stock_code``,
     ``description`` and ``score``; ties go to the smaller stock code, then
     description. Customers without candidates have no row.
-
-    Of the partners ranked above a recommended one, fewer than ``n`` are
-    recommended and the others carry a code that the customer has. So only
-    partners up to rank ``n`` plus the number of such items matter. They are
-    joined by level, where each level holds twice as many ranks as the one
-    before, so no longer list is read to the end.
     """
+    checkpoint_dir(fact.sparkSession)
     items = item_dictionary(products)
-    partners = item_partners(id_baskets(fact, products, min_lines=min_count), items, min_count)
-    customers = customer_items(fact, products)
-    wanted = (customers.select("customer_key", (F.size("had") + n).alias("limit"), F.explode("item_id").alias("item_id"))
-              .select("*", F.explode(F.sequence(F.lit(1), _level(F.col("limit")))).alias("level")))
-    scores = (wanted.join(partners.withColumn("level", _level(F.col("rank"))), ["item_id", "level"])
-              .where(F.col("rank") <= F.col("limit"))
-              .groupBy("customer_key", "partner").agg(F.max("confidence").alias("score")))
-    had = customers.select("customer_key", F.explode("had").alias("partner"))
+    # Both are read several times.
+    partners = item_partners(id_baskets(fact, products, min_lines=min_count), items, min_count).checkpoint()
+    customers = customer_items(fact, products).checkpoint()
     best_first = Window.partitionBy("customer_key").orderBy(F.desc("score"), "stock_code", "description")
-    return (scores.join(had, ["customer_key", "partner"], "left_anti")
+    return (candidate_scores(customers, partners, n)
             .join(items.withColumnRenamed("item_id", "partner"), "partner")
             .withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
             .select("customer_key", "position", "stock_code", "description", "score"))
