@@ -125,6 +125,13 @@ def test_return_checks_are_corrected_by_late_lines(spark, scratch_dir):
     assert results() == [("A1", 6, 2, 1, True), ("A1", 9, 2, -1, False)]
 
 
+def test_products_never_returned_are_not_summed_up(spark):
+    # Made-up movements: B2 was never returned, D4 is not in the newest batch.
+    rows = [("1", "A1", T0, -1, 1, 0), ("1", "A1", T0, 3, 0, 1), ("1", "B2", T0, 4, 0, 1), ("1", "D4", T0, -1, 1, 0)]
+    moves = spark.createDataFrame(rows, returns.MOVES_SCHEMA)
+    assert [(r.stock_code, r.since) for r in returns.returned_products(moves, 1).collect()] == [("A1", T0)]
+
+
 def test_return_checks_match_sql(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{sf0001}/staging_transactions.parquet").repartition(3).write.parquet(f"{scratch_dir}/landing")
     returns.live_return_check(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt",

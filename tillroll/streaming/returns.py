@@ -2,10 +2,11 @@
 
 Each micro-batch stores its new distinct lines, then the units moved per
 customer, product and moment. Only the customer's products that the batch
-touches are summed up again, and only results dated at or after their earliest
-new line are stored anew, so a late line corrects what it affects. A replayed
-batch replaces what it wrote. A batch reads the stored movements of its
-products; those are narrow, but grow with the feed.
+touches and that were ever returned are summed up again, and only results dated
+at or after their earliest new line are stored anew, so a late line corrects
+what it affects. A replayed batch replaces what it wrote. A batch reads the
+stored movements, which are narrow but grow with the feed, and shuffles only
+those of the products it sums up.
 """
 
 from __future__ import annotations
@@ -34,6 +35,22 @@ def checked_returns(moves: DataFrame) -> DataFrame:
             .select(*PRODUCT, "invoice_date", "units_returned", "units_left", (F.col("units_left") >= 0).alias("covered")))
 
 
+def returned_products(moves: DataFrame, batch_id: int) -> DataFrame:
+    """Customers' products with movements in the batch and a return in any, with the earliest new moment (``since``)."""
+    new = moves.where(F.col("batch_id") == batch_id).groupBy(*PRODUCT).agg(F.min("invoice_date").alias("since"))
+    return new.join(moves.where("returned > 0").select(*PRODUCT), PRODUCT, "left_semi")
+
+
+def _movements_of(products: DataFrame, moves: DataFrame) -> DataFrame:
+    """Movements of the given products, and of the few others that share a hash with one.
+
+    A batch has few returned products, so their hashes go to every task and the
+    other movements are dropped where they are read.
+    """
+    hashes = products.select(F.xxhash64(*PRODUCT).alias("product")).distinct()
+    return moves.join(F.broadcast(hashes), F.xxhash64(*PRODUCT) == F.col("product"), "left_semi")
+
+
 def _check_batch(sink_dir: str):
     rows_dir, moves_dir, results_dir = (f"{sink_dir}/{name}" for name in ("rows", "moves", "checked"))
 
@@ -42,9 +59,10 @@ def _check_batch(sink_dir: str):
         new = feed.store_new_rows(batch.where("customer_id IS NOT NULL"), batch_id, rows_dir)
         _moves(new).write.mode("overwrite").parquet(f"{moves_dir}/batch_id={batch_id}")
         stored = spark.read.schema(MOVES_SCHEMA).parquet(moves_dir).where(F.col("batch_id") <= batch_id)
-        touched = (stored.where(F.col("batch_id") == batch_id).groupBy(*PRODUCT).agg(F.min("invoice_date").alias("since")))
-        results = checked_returns(stored.join(touched, PRODUCT, "left_semi")).join(touched, PRODUCT)
+        touched = returned_products(stored, batch_id).persist()
+        results = checked_returns(_movements_of(touched, stored)).join(touched, PRODUCT)
         results.where("invoice_date >= since").drop("since").write.mode("overwrite").parquet(f"{results_dir}/batch_id={batch_id}")
+        touched.unpersist()
     return apply
 
 
