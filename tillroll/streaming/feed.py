@@ -74,14 +74,13 @@ def _store(rows: DataFrame, folder: str, day: str, batch_id: int) -> None:
 def store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Store the rows of a batch that no earlier batch stored, and return them as stored."""
     spark = batch.sparkSession
-    dated = batch.select(*FEED_COLUMNS, F.to_date("loaded_at").alias("load_day")).persist()
+    dated = batch.select(*FEED_COLUMNS, F.to_date("loaded_at").alias("load_day"))
     # Bounded by the calendar.
     days = [row["load_day"] for row in dated.select("load_day").distinct().collect()]
     earlier = (_stored(spark, folder, SCHEMAS["staging_transactions"], "load_day", days)
                .where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS, "load_day"))
     # Set difference treats NULLs as equal and returns each row once.
     _store(dated.subtract(earlier), folder, "load_day", batch_id)
-    dated.unpersist()
     return (_stored(spark, folder, SCHEMAS["staging_transactions"], "load_day", days)
             .where(F.col("batch_id") == batch_id).select(*FEED_COLUMNS))
 
