@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import re
 
 import duckdb
 import pandas as pd
@@ -77,3 +78,9 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False,
 
 def assert_matches_sql(df, folder: str, sql: str, ordered: bool = False, **tol) -> None:
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), sql), ordered, **tol)
+
+
+def aggregates_from_scan(df) -> list[str]:
+    """Kinds of the aggregations in a plan, the one nearest to the tables first."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"(\w*Aggregate)\(", plan)[::-1]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, duck, rows_of_duck, rows_of_spark
+from tests.helpers import aggregates_from_scan, assert_matches_sql, duck, rows_of_duck, rows_of_spark
 from tillroll.operators import trends as ops
 from tillroll.plans import trends
 
@@ -37,6 +37,10 @@ def test_daily_totals_equal_sales_totals(spark, sf001):
     assert rows_of_spark(daily) == rows_of_spark(total)
 
 
+def test_seasonality_sorts_no_sales_lines(spark, sf0001):
+    assert {*aggregates_from_scan(trends.seasonality(spark, sf0001))} == {"HashAggregate"}
+
+
 def test_marts_and_report(spark, sf001, scratch_dir):
     monthly = trends.sales_trend_mart(spark, sf001, mart_dir=scratch_dir)
     assert_matches_sql(monthly, sf001, trends.SALES_TREND_MART_SQL)

@@ -100,7 +100,7 @@ def seasonality(lines: DataFrame) -> DataFrame:
     grand = grand_revenue(lines)
     per = (lines.filter(F.col("date_key").isNotNull())
            .groupBy(F.month("date_key").alias("month_number"))
-           .agg(F.min(month_name("date_key")).alias("month_name"),
+           .agg(month_name(F.min("date_key")).alias("month_name"),
                 F.sum("revenue").alias("total_revenue"),
                 F.sum("quantity").cast("bigint").alias("total_units"),
                 F.count_distinct(F.year("date_key")).alias("year_count")))
