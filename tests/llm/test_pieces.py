@@ -47,3 +47,23 @@ def test_very_unlikely_segmentations_are_found_too():
     ways, = sampled(["a"], np.zeros(1, np.uint64), vocabulary, 2)
     assert len({tuple(way["ids"]) for way in ways}) == 2
     assert min(way["log_probability"] for way in ways) < math.log(1e-6)
+
+
+def test_lattice_holds_only_pieces_and_the_chances_of_all_ways():
+    processor = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    vocabulary = Vocabulary(processor)
+    words = ["▁then", "▁a漢", "▁often"]
+    lattice = vocabulary.lattice(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), np.cumsum([len(w) for w in words]))
+    weight = {processor.id_to_piece(int(i)): math.exp(s) for i, s in zip(vocabulary.ids, vocabulary.scores) if i >= 0}
+
+    def total(text):
+        """The weight of all ways to cut a text."""
+        return sum((weight.get(text[:n]) or (n == 1) * math.exp(-25)) * total(text[n:]) for n in range(1, len(text) + 1)) if text else 1
+
+    steps = [(word[at:], n) for word in words for at in range(len(word)) for n in range(1, len(word) - at + 1)
+             if n == 1 or word[at:at + n] in weight]
+    assert len(lattice.size) == len(steps) == lattice.count.sum()
+    held = [int(step) for low, n in zip(lattice.first, lattice.count) for step in range(low, low + n)]
+    assert lattice.size[held].tolist() == [n for _, n in steps]
+    wanted = [(weight.get(rest[:n]) or math.exp(-25)) * total(rest[n:]) / total(rest) for rest, n in steps]
+    assert np.allclose(lattice.chance[held], wanted, rtol=1e-5)
